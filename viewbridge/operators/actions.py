@@ -51,9 +51,23 @@ def event_time(action_ts="action_ts", logged_at="logged_at") -> Column:
     return F.when(plausible_action_ts(action_ts), F.col(action_ts)).otherwise(F.col(logged_at))
 
 
-def earliest_copy(log: DataFrame, key: str = "action_id", order: str = "logged_at") -> DataFrame:
-    """Keep, per ``key``, the row with the smallest ``order`` value (one row per key)."""
-    w = Window.partitionBy(key).orderBy(F.col(order).asc())
+# Columns whose nulls make a copy less complete; among copies logged at the
+# same instant the most complete one is kept, then ties go by these values.
+TIE_COLUMNS = ("user_id", "org_id", "action_ts", "action_type", "module", "session_id",
+               "device", "app_version", "duration_ms", "action_value", "detail", "client_ip")
+
+
+def copy_order(columns) -> list[Column]:
+    """Deterministic order of the copies of one action: earliest receipt, most complete."""
+    present = [c for c in TIE_COLUMNS if c in columns]
+    nulls = sum((F.col(c).isNull().cast("int") for c in present), F.lit(0))
+    return ([F.col("logged_at").asc(), nulls.asc()]
+            + [F.col(c).asc_nulls_last() for c in present])
+
+
+def earliest_copy(log: DataFrame, key: str = "action_id") -> DataFrame:
+    """Keep, per ``key``, its earliest-logged (then most complete) row: one row per key."""
+    w = Window.partitionBy(key).orderBy(*copy_order(log.columns))
     return log.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
@@ -69,7 +83,7 @@ def canonical_actions(log: DataFrame) -> DataFrame:
 def dedup_with_copies(log: DataFrame) -> DataFrame:
     """The earliest copy of every action plus ``copies``, the rows sharing its action_id."""
     w_all = Window.partitionBy("action_id")
-    w_ord = w_all.orderBy(F.col("logged_at").asc())
+    w_ord = w_all.orderBy(*copy_order(log.columns))
     return (log
             .withColumn("copies", F.count(F.lit(1)).over(w_all))
             .withColumn("_rn", F.row_number().over(w_ord))
@@ -79,9 +93,13 @@ def dedup_with_copies(log: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB dialect) for the canonical actions, used as a CTE
 # prefix by the reports' reference queries in tests.
+COPY_ORDER_SQL = ("logged_at, "
+                  + " + ".join(f"CAST({c} IS NULL AS INTEGER)" for c in TIE_COLUMNS) + ", "
+                  + ", ".join(f"{c} ASC NULLS LAST" for c in TIE_COLUMNS))
+
 CANONICAL_ACTIONS_SQL = """
 WITH ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY action_id ORDER BY logged_at) AS rn
+  SELECT *, row_number() OVER (PARTITION BY action_id ORDER BY """ + COPY_ORDER_SQL + """) AS rn
   FROM t_useractionlog),
 acts AS (
   SELECT *,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from viewbridge.operators.actions import LOG_COLUMNS, dedup_with_copies
+from viewbridge.operators.actions import COPY_ORDER_SQL, LOG_COLUMNS, dedup_with_copies
 from viewbridge.operators.timecols import ntz
 from viewbridge.plans.search import is_json_object, parsed_detail
 from viewbridge.plans.common import log_table, table
@@ -167,7 +167,7 @@ FROM {t} WHERE {c} IS NOT NULL"""
     for t, c, tt, k in REFERENCES)
 
 ACTION_LOG_DEDUP_SQL = """
-WITH r AS (SELECT *, row_number() OVER (PARTITION BY action_id ORDER BY logged_at) AS rn,
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY action_id ORDER BY """ + COPY_ORDER_SQL + """) AS rn,
                   count(*) OVER (PARTITION BY action_id) AS copies
            FROM t_useractionlog)
 SELECT * EXCLUDE (rn) FROM r WHERE rn = 1
