@@ -21,33 +21,36 @@ def _cut(df: DataFrame) -> DataFrame:
 
 
 def ancestor_pairs(nodes: DataFrame, links: DataFrame, include_self: bool = True,
-                   keep_cycles: bool = False, max_rounds: int = 10_000) -> DataFrame:
+                   keep_cycles: bool = False, max_rounds: int = 64) -> DataFrame:
     """All (node, ancestor, depth) pairs reachable over ``links`` (node -> parent).
 
-    ``depth`` is the length of the shortest way. Each round extends the
-    newest pairs by one link and drops pairs already known, so cycles end.
+    ``depth`` is the length of the shortest way. Path doubling: each round
+    joins the known pairs with themselves, (x, y, d1) + (y, z, d2) ->
+    (x, z, d1 + d2), keeping the minimum depth per pair. After round k every
+    pair within 2^k links is known with its exact shortest depth, so a tree
+    of depth D needs about log2(D) + 1 rounds; when a round adds no pair,
+    nothing farther exists. Cycles end because pairs are kept once.
+
     With ``include_self`` every node also gets (node, node, 0); a node on a
     cycle then keeps only that row unless ``keep_cycles`` asks for the
     (node, node, d > 0) row too. Without ``include_self``, (node, node, d)
     appears exactly for nodes on a cycle.
     """
-    links = links.select("node", "parent").distinct()
-    frontier = _cut(links.select("node", F.col("parent").alias("ancestor"),
-                                 F.lit(1).alias("depth")))
-    found = frontier
-    rounds = 0
-    while rounds < max_rounds:
-        rounds += 1
-        step = (frontier.join(links.withColumnRenamed("node", "ancestor"), "ancestor")
-                .select("node", F.col("parent").alias("ancestor"),
-                        (F.col("depth") + 1).alias("depth"))
-                .distinct()
-                .join(found.select("node", "ancestor"), ["node", "ancestor"], "left_anti"))
-        step = _cut(step)
-        if step.isEmpty():
+    pairs = _cut(links.select("node", F.col("parent").alias("ancestor"), F.lit(1).alias("depth"))
+                 .groupBy("node", "ancestor").agg(F.min("depth").alias("depth")))
+    known = pairs.count()
+    for _ in range(max_rounds):
+        left = pairs.select("node", F.col("ancestor").alias("via"), F.col("depth").alias("d1"))
+        right = pairs.select(F.col("node").alias("via"), "ancestor", F.col("depth").alias("d2"))
+        longer = left.join(right, "via").select("node", "ancestor",
+                                                (F.col("d1") + F.col("d2")).alias("depth"))
+        pairs = _cut(pairs.unionByName(longer).groupBy("node", "ancestor")
+                     .agg(F.min("depth").alias("depth")))
+        now = pairs.count()
+        if now == known:
             break
-        found = found.unionByName(step)
-        frontier = step
+        known = now
+    found = pairs.select("node", "ancestor", F.col("depth").cast("int"))
     if include_self:
         selfs = nodes.select("node", F.col("node").alias("ancestor"), F.lit(0).alias("depth"))
         if not keep_cycles:
