@@ -20,11 +20,21 @@ def test_filter_and_columns_reach_the_scan(spark):
     assert "ReadSchema: struct<action_id:bigint,logged_at:timestamp_ntz>" in plan
 
 
+def _scan_columns(plan: str) -> set[str]:
+    cols = plan.split("FileScan parquet [")[1].split("]")[0]
+    return {c.split("#")[0] for c in cols.split(",")}
+
+
 def test_dedup_is_a_partial_group_limit_and_prunes_columns(spark):
     log = read_table(spark, data_dir("sf0.01"), "t_useractionlog")
-    plan = _plan(canonical_actions(log).groupBy("event_date").count())
+    plan = _plan(canonical_actions(log, "user_id").groupBy("event_date").count())
     assert "WindowGroupLimit" in plan and "Partial" in plan
-    assert "detail" not in plan.split("ReadSchema")[1].split("\n")[0]
+    assert _scan_columns(plan) == {"action_id", "logged_at", "action_ts", "action_type", "user_id"}
+
+
+def test_daily_report_reads_only_what_it_needs(spark):
+    plan = _plan(activity.daily_active_users_job(spark, data_dir("sf0.01")))
+    assert "detail" not in _scan_columns(plan)
 
 
 def test_reports_stay_in_the_jvm(spark):

@@ -71,8 +71,22 @@ def earliest_copy(log: DataFrame, key: str = "action_id") -> DataFrame:
     return log.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def canonical_actions(log: DataFrame) -> DataFrame:
-    """One row per action with ``event_ts``, ``event_date`` and ``action_kind`` added."""
+BASE_COLUMNS = ("action_id", "logged_at", "action_ts", "action_type")
+
+
+def canonical_actions(log: DataFrame, *needed: str) -> DataFrame:
+    """One row per action with ``event_ts``, ``event_date`` and ``action_kind`` added.
+
+    ``needed`` names the log columns a report uses beyond the base ones
+    (action_id, logged_at, action_ts, action_type). The log is projected to
+    them before the dedup shuffle, so a report never ships columns it does
+    not read (the JSON ``detail`` above all); ties between copies logged at
+    the same instant are broken on those columns. Without ``needed`` every
+    column is kept.
+    """
+    if needed:
+        keep = list(BASE_COLUMNS) + [c for c in needed if c not in BASE_COLUMNS]
+        log = log.select(*keep)
     first = earliest_copy(log)
     return (first
             .withColumn("event_ts", event_time())

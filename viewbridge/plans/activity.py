@@ -30,7 +30,7 @@ def _calendar_span(calendar: DataFrame, first: str = SPAN_FIRST_DAY,
 
 def daily_active_users(log: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per event date: distinct actions, distinct users and the calendar's workday flag."""
-    acts = canonical_actions(log)
+    acts = canonical_actions(log, "user_id")
     daily = (acts.groupBy(F.col("event_date").alias("cal_date"))
              .agg(F.count(F.lit(1)).alias("actions"),
                   F.countDistinct("user_id").alias("active_users")))
@@ -44,7 +44,7 @@ def daily_active_users_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def action_type_daily_counts(log: DataFrame) -> DataFrame:
-    acts = canonical_actions(log)
+    acts = canonical_actions(log, "user_id")
     return (acts.groupBy(F.col("event_date").alias("cal_date"),
                          F.col("action_kind").alias("action_type"))
             .agg(F.count(F.lit(1)).alias("actions"), F.countDistinct("user_id").alias("users")))
@@ -55,7 +55,7 @@ def action_type_daily_counts_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def action_value_by_module_monthly(log: DataFrame) -> DataFrame:
-    acts = canonical_actions(log)
+    acts = canonical_actions(log, "module", "action_value")
     out = (acts.groupBy(month_start("event_date").alias("month"), "module")
            .agg(F.count(F.lit(1)).alias("actions"),
                 F.count("action_value").alias("valued_actions"),
@@ -70,7 +70,7 @@ def action_value_by_module_monthly_job(spark: SparkSession, root: str) -> DataFr
 
 
 def monthly_active_users_by_org(log: DataFrame) -> DataFrame:
-    acts = canonical_actions(log)
+    acts = canonical_actions(log, "user_id", "org_id")
     return (acts.groupBy(month_start("event_date").alias("month"), "org_id")
             .agg(F.countDistinct("user_id").alias("active_users"),
                  F.count(F.lit(1)).alias("actions")))
@@ -81,7 +81,7 @@ def monthly_active_users_by_org_job(spark: SparkSession, root: str) -> DataFrame
 
 
 def hourly_weekday_activity(log: DataFrame) -> DataFrame:
-    acts = canonical_actions(log)
+    acts = canonical_actions(log, "user_id")
     # Spark's dayofweek is 1 = Sunday .. 7 = Saturday; shift to ISO 1 = Monday.
     dow = ((F.dayofweek("event_ts") + 5) % 7 + 1).cast("int")
     return (acts.groupBy(dow.alias("day_of_week"), F.hour("event_ts").cast("int").alias("hour"))
@@ -93,7 +93,7 @@ def hourly_weekday_activity_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_first_last_seen(log: DataFrame) -> DataFrame:
-    acts = canonical_actions(log).filter(F.col("user_id").isNotNull())
+    acts = canonical_actions(log, "user_id").filter(F.col("user_id").isNotNull())
     return (acts.groupBy("user_id")
             .agg(F.min("event_ts").alias("first_event_ts"),
                  F.max("event_ts").alias("last_event_ts"),
@@ -112,7 +112,7 @@ def top_users_by_actions(log: DataFrame, top_n: int = 10) -> DataFrame:
     group limit before the shuffle, so each map task ships at most
     ``top_n`` users per month.
     """
-    acts = canonical_actions(log).filter(F.col("user_id").isNotNull())
+    acts = canonical_actions(log, "user_id").filter(F.col("user_id").isNotNull())
     per_user = (acts.groupBy(month_start("event_date").alias("month"), "user_id")
                 .agg(F.count(F.lit(1)).alias("actions")))
     w = Window.partitionBy("month").orderBy(F.col("actions").desc(), F.col("user_id").asc())
@@ -126,7 +126,7 @@ def top_users_by_actions_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def org_month_over_month(log: DataFrame) -> DataFrame:
-    acts = canonical_actions(log).filter(F.col("org_id").isNotNull())
+    acts = canonical_actions(log, "org_id").filter(F.col("org_id").isNotNull())
     cur = (acts.groupBy("org_id", month_start("event_date").alias("month"))
            .agg(F.count(F.lit(1)).alias("actions")))
     prev = cur.select("org_id", F.add_months("month", 1).alias("month"),
@@ -149,7 +149,7 @@ def activity_cube(log: DataFrame) -> DataFrame:
     ``level`` is Spark's grouping id: bit 4 device, 2 action type, 1 module
     set when that column is rolled up.
     """
-    acts = canonical_actions(log).select(
+    acts = canonical_actions(log, "user_id", "device", "module").select(
         "action_id", "user_id", "device", F.col("action_kind").alias("action_type"), "module")
     return (acts.cube("device", "action_type", "module")
             .agg(F.grouping_id().cast("int").alias("level"),
@@ -163,7 +163,7 @@ def activity_cube_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def app_version_adoption(log: DataFrame) -> DataFrame:
-    acts = (canonical_actions(log)
+    acts = (canonical_actions(log, "user_id", "app_version")
             .filter(F.col("user_id").isNotNull() & F.col("app_version").isNotNull())
             .withColumn("week", week_monday("event_date")))
     per_version = acts.groupBy("week", "app_version").agg(F.countDistinct("user_id").alias("users"))
@@ -178,7 +178,7 @@ def app_version_adoption_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_arrival_report(log: DataFrame, late_after_hours: float = 1.0) -> DataFrame:
-    acts = canonical_actions(log).filter(
+    acts = canonical_actions(log, "action_ts").filter(
         plausible_action_ts() & (F.col("action_ts") <= F.col("logged_at")))
     delay_us = micros("logged_at") - micros("action_ts")
     late_us = int(late_after_hours * 3600 * 1_000_000)
@@ -193,7 +193,7 @@ def late_arrival_report_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shared_ip_users(log: DataFrame, min_users: int = 5) -> DataFrame:
-    acts = (canonical_actions(log)
+    acts = (canonical_actions(log, "user_id", "client_ip")
             .withColumn("client_ip", client_address("client_ip"))
             .filter(F.col("client_ip") != "unknown"))
     out = (acts.groupBy(F.col("event_date").alias("cal_date"), "client_ip")
@@ -212,7 +212,7 @@ def rolling_7day_active_users(log: DataFrame, calendar: DataFrame, days: int = 7
     window covers it, then counted per date: a fixed fan-out, exact, and
     aggregated map-side before the shuffle.
     """
-    acts = canonical_actions(log).filter(F.col("user_id").isNotNull())
+    acts = canonical_actions(log, "user_id").filter(F.col("user_id").isNotNull())
     user_days = acts.select("user_id", "event_date").distinct()
     fanned = user_days.select(
         "user_id",
@@ -235,7 +235,7 @@ def rolling_7day_active_users_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weekly_retention_cohorts(log: DataFrame, weeks: int = 12) -> DataFrame:
-    acts = canonical_actions(log).filter(F.col("user_id").isNotNull())
+    acts = canonical_actions(log, "user_id").filter(F.col("user_id").isNotNull())
     user_weeks = acts.select("user_id", week_monday("event_date").alias("week")).distinct()
     cohorts = user_weeks.groupBy("user_id").agg(F.min("week").alias("cohort_week"))
     offsets = (user_weeks.join(cohorts, "user_id")
@@ -261,7 +261,7 @@ def weekly_retention_cohorts_job(spark: SparkSession, root: str) -> DataFrame:
 
 def workday_holiday_activity(log: DataFrame, calendar: DataFrame) -> DataFrame:
     span = fixed_dimension(_calendar_span(calendar).select("cal_date", "is_workday", "holiday_name"))
-    acts = canonical_actions(log)
+    acts = canonical_actions(log, "action_ts")
     per_day = acts.groupBy(F.col("event_date").alias("cal_date")).agg(
         F.count(F.lit(1)).alias("day_actions"))
     joined = span.join(per_day, "cal_date", "left")
@@ -277,7 +277,7 @@ def workday_holiday_activity_job(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_daily_distinct_users(log: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ distinct users per day; ``rsd`` is the relative standard deviation."""
-    acts = canonical_actions(log).filter(F.col("user_id").isNotNull())
+    acts = canonical_actions(log, "user_id").filter(F.col("user_id").isNotNull())
     return (acts.groupBy(F.col("event_date").alias("cal_date"))
             .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_users")))
 
@@ -288,7 +288,7 @@ def approx_daily_distinct_users_job(spark: SparkSession, root: str) -> DataFrame
 
 def approx_duration_quantiles(log: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Median, p90 and p99 of duration per action type with rank error ~1/accuracy."""
-    acts = canonical_actions(log).filter(F.col("duration_ms") >= 0)
+    acts = canonical_actions(log, "duration_ms").filter(F.col("duration_ms") >= 0)
     q = F.percentile_approx(F.col("duration_ms").cast("double"), [0.5, 0.9, 0.99], accuracy)
     out = acts.groupBy(F.col("action_kind").alias("action_type")).agg(
         F.count(F.lit(1)).alias("n"), q.alias("_q"))

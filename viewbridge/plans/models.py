@@ -29,7 +29,7 @@ DEVICES = ("pc", "mobile", "tablet", "api", "web")
 
 def activity_features(log: DataFrame, until: str | None = None) -> DataFrame:
     """Per user: volume, timing, action mix and device mix of actions before ``until``."""
-    acts = canonical_actions(log).filter(F.col("user_id").isNotNull())
+    acts = canonical_actions(log, "user_id", "device").filter(F.col("user_id").isNotNull())
     if until:
         acts = acts.filter(F.col("event_ts") < ntz(until))
     hour = F.hour("event_ts")
@@ -51,7 +51,7 @@ def timing_regularity(log: DataFrame) -> DataFrame:
     Gaps are taken inside (user, day) partitions, so a busy account spreads
     over many tasks; the first gap of each day is left out.
     """
-    acts = canonical_actions(log).filter(F.col("user_id").isNotNull()).select(
+    acts = canonical_actions(log, "user_id").filter(F.col("user_id").isNotNull()).select(
         "user_id", "event_date", micros("event_ts").alias("us"))
     w = Window.partitionBy("user_id", "event_date").orderBy("us")
     gaps = acts.withColumn("gap", (F.col("us") - F.lag("us").over(w)) / 1e6).filter(
@@ -124,7 +124,7 @@ def churn_frame(log: DataFrame, users: DataFrame, grants: DataFrame, accounts: D
     c = cutoff.isoformat(sep=" ")
     feats = activity_features(log, until=c)
     feats = feats.filter(F.col("last_event_ts") >= F.timestamp_add("DAY", F.lit(-active_days), ntz(c)))
-    acts = canonical_actions(log).filter(F.col("user_id").isNotNull())
+    acts = canonical_actions(log, "user_id").filter(F.col("user_id").isNotNull())
     later = (acts.filter((F.col("event_ts") >= ntz(c))
                          & (F.col("event_ts") < F.timestamp_add("DAY", F.lit(horizon_days), ntz(c))))
              .select("user_id").distinct().withColumn("_back", F.lit(1)))

@@ -39,7 +39,7 @@ def integer_member(v: Column, name: str) -> Column:
 
 
 def detail_json_extraction(log: DataFrame) -> DataFrame:
-    acts = canonical_actions(log).select("action_id", parsed_detail().alias("_v"))
+    acts = canonical_actions(log, "detail").select("action_id", parsed_detail().alias("_v"))
     ok = is_json_object(F.col("_v"))
     v = F.col("_v")
     return acts.select(
@@ -56,7 +56,7 @@ def detail_json_extraction_job(spark: SparkSession, root: str) -> DataFrame:
 
 def search_actions(log: DataFrame) -> DataFrame:
     """Search actions with their normalized term (non-empty)."""
-    acts = canonical_actions(log).filter(F.col("action_kind") == "search")
+    acts = canonical_actions(log, "user_id", "detail").filter(F.col("action_kind") == "search")
     v = parsed_detail()
     q = F.when(is_json_object(v), string_member(v, "q"))
     with_q = acts.select("action_id", "user_id", q.alias("_q")).filter(F.col("_q").isNotNull())

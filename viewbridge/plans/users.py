@@ -75,7 +75,7 @@ def user_registrations_daily_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _first_event_per_user(log: DataFrame) -> DataFrame:
-    return (canonical_actions(log).filter(F.col("user_id").isNotNull())
+    return (canonical_actions(log, "user_id").filter(F.col("user_id").isNotNull())
             .groupBy("user_id").agg(F.min("event_ts").alias("first_event_ts")))
 
 
@@ -95,7 +95,7 @@ def dormant_users(users: DataFrame, log: DataFrame, as_of: str = "2026-01-01 00:
     """Active, undeleted users with no action in the ``idle_days`` before ``as_of``."""
     end = ntz(as_of)
     start = F.timestamp_add("DAY", F.lit(-idle_days), end)
-    acts = canonical_actions(log).filter(F.col("user_id").isNotNull()
+    acts = canonical_actions(log, "user_id").filter(F.col("user_id").isNotNull()
                                          & (F.col("event_ts") < end))
     per_user = acts.groupBy("user_id").agg(
         F.max("event_ts").alias("last_event_ts"),
@@ -137,7 +137,7 @@ def user_profile_dimension(users: DataFrame, orgs: DataFrame, posts: DataFrame,
     providers = (accounts.filter(F.col("unbind_at").isNull() & F.col("user_id").isNotNull())
                  .groupBy("user_id")
                  .agg(F.sort_array(F.collect_set(F.lower("provider"))).alias("providers")))
-    last_seen = (canonical_actions(log).filter(F.col("user_id").isNotNull())
+    last_seen = (canonical_actions(log, "user_id").filter(F.col("user_id").isNotNull())
                  .groupBy("user_id").agg(F.max("event_ts").alias("last_event_ts")))
     post_names = fixed_dimension(posts.select(F.col("post_code").alias("_post_key"), "post_name"))
     org_names = orgs.select("org_id", "org_name")
