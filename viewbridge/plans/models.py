@@ -97,9 +97,10 @@ def bot_account_scoring(log: DataFrame, users: DataFrame, grants: DataFrame) ->
          .join(roles, "user_id", "left").fillna(0, ["n_roles"])
          .withColumn("per_day", F.col("actions") / F.col("active_days"))
          .withColumn("gap_cv", F.coalesce("gap_cv", F.lit(1.0))))
-    stats = f.agg(*[F.avg(F.log1p("per_day")).alias("m_pd"), F.stddev_pop(F.log1p("per_day")).alias("s_pd")])
-    z = f.crossJoin(F.broadcast(stats))  # a one-row table of population statistics
-    zpd = (F.log1p("per_day") - F.col("m_pd")) / F.greatest(F.col("s_pd"), F.lit(1e-6))
+    stats = f.agg(F.avg(F.log1p("per_day")).alias("m"), F.stddev_pop(F.log1p("per_day")).alias("s")).first()
+    mean, std = (stats["m"] or 0.0), max(stats["s"] or 0.0, 1e-6)
+    z = f
+    zpd = (F.log1p("per_day") - F.lit(mean)) / F.lit(std)
     zpd = F.greatest(F.least(zpd, F.lit(3.0)), F.lit(-3.0))
     # Regular spacing only counts as evidence once there are enough gaps to judge.
     weight = F.least(F.col("actions") / F.lit(50.0), F.lit(1.0))

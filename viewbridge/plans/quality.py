@@ -18,24 +18,23 @@ from viewbridge.sources.lake import PLATFORM_TABLES
 def profile_table(name: str, df: DataFrame) -> DataFrame:
     """Rows, nulls and exact distinct non-null values of every column, plus repeated rows.
 
-    One aggregation computes every column's figures (Spark expands the rows
-    once per distinct column and combines map-side); one more counts the
-    distinct rows.
+    One aggregation computes every column's figures and the number of
+    distinct rows (Spark expands each row once per distinct expression and
+    combines map-side before the shuffle).
     """
     cols = df.columns
-    aggs = [F.count(F.lit(1)).alias("_rows")]
+    aggs = [F.count(F.lit(1)).alias("_rows"),
+            F.countDistinct(F.struct(*[F.col(c) for c in cols])).alias("_distinct_rows")]
     for i, c in enumerate(cols):
         aggs.append(F.count(F.col(c)).alias(f"_nn{i}"))
         aggs.append(F.countDistinct(F.col(c)).alias(f"_d{i}"))
     stats = df.agg(*aggs)
-    distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("_distinct_rows"))
-    both = stats.join(distinct_rows, how="inner")  # two one-row aggregates
     entries = F.array(*[
         F.struct(F.lit(c.lower()).alias("column_name"),
                  (F.col("_rows") - F.col(f"_nn{i}")).alias("nulls"),
                  F.col(f"_d{i}").alias("distinct_values"))
         for i, c in enumerate(cols)])
-    return both.select(
+    return stats.select(
         F.lit(name.lower()).alias("table_name"), F.col("_rows").alias("rows"),
         (F.col("_rows") - F.col("_distinct_rows")).alias("repeated_rows"),
         F.inline(entries)).select("table_name", "column_name", "rows", "nulls",
@@ -67,19 +66,19 @@ REFERENCES = (
 
 def dangling_references(frames: dict[str, DataFrame], table_name: str, column: str,
                         target: str, key: str) -> DataFrame:
-    """Counts for one reference column: each value is counted once per distinct value
-    before meeting the target keys, so a hot value never crosses the join as many rows."""
+    """Counts for one reference column. Values are first counted per distinct value, so a
+    hot value crosses the join with the target keys as one row."""
     values = (frames[table_name].filter(F.col(column).isNotNull())
               .groupBy(F.col(column).alias("_v")).agg(F.count(F.lit(1)).alias("_n")))
-    keys = frames[target].select(F.col(key).alias("_v"))
-    missing = values.join(keys, "_v", "left_anti")
-    total = values.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("ref_rows"))
-    miss = missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("missing_rows"),
-                       F.count(F.lit(1)).alias("missing_values"))
-    return total.join(miss, how="inner").select(  # two one-row aggregates
-        F.lit(table_name).alias("table_name"), F.lit(column).alias("column_name"),
-        F.col("ref_rows").cast("bigint"), F.col("missing_rows").cast("bigint"),
-        F.col("missing_values").cast("bigint"))
+    keys = frames[target].select(F.col(key).alias("_v")).distinct().withColumn("_found", F.lit(True))
+    missing = F.col("_found").isNull()
+    return (values.join(keys, "_v", "left")
+            .agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("ref_rows"),
+                 F.coalesce(F.sum(F.when(missing, F.col("_n"))), F.lit(0)).alias("missing_rows"),
+                 F.count(F.when(missing, 1)).alias("missing_values"))
+            .select(F.lit(table_name).alias("table_name"), F.lit(column).alias("column_name"),
+                    F.col("ref_rows").cast("bigint"), F.col("missing_rows").cast("bigint"),
+                    F.col("missing_values").cast("bigint")))
 
 
 def orphan_reference_report(frames: dict[str, DataFrame]) -> DataFrame:

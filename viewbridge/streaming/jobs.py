@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from viewbridge.operators.actions import normalized_code
 from viewbridge.operators.sessions import sessionize
 from viewbridge.sources.tables import publish_table, read_published, read_text
-from viewbridge.streaming.ledger import ActionLedger, kept_on_time, run_stream
+from viewbridge.streaming.ledger import LEDGER_DATE, ActionLedger, kept_on_time, run_stream
 
 WINDOW_MINUTES = 10
 
@@ -79,6 +79,11 @@ class OrgActivityUpsertJob:
         self.ledger = ActionLedger(root)
         self.orgs = orgs.select("org_id", "org_name")
 
+    @staticmethod
+    def _empty(spark):
+        return spark.createDataFrame([], "cal_date date, org_id bigint, org_name string, "
+                                         "actions bigint, users bigint")
+
     def _applied(self, spark) -> int:
         text = read_text(spark, f"{self.root}/org_daily/_CURRENT")
         return -1 if not text else json.loads(text).get("batch", -1)
@@ -91,8 +96,17 @@ class OrgActivityUpsertJob:
         new = new.filter(F.col("org_id").isNotNull()).select(
             F.to_date("action_ts").alias("cal_date"), "org_id", "user_id")
         keys = new.select("cal_date", "org_id").distinct()
+        span = keys.agg(F.min("cal_date").alias("lo"), F.max("cal_date").alias("hi")).first()
+        if span["lo"] is None:
+            publish_table(read_published(spark, self.root, "org_daily") if self._applied(spark) >= 0
+                          else self._empty(spark), self.root, "org_daily", meta={"batch": batch_id})
+            return
+        # A kept action of day D was received on D or the next day, so only
+        # those ledger date partitions can hold earlier actions of the keys.
         earlier = (kept_on_time(spark.read.parquet(self.ledger.path)
-                                .filter(F.col("batch_id") < batch_id))
+                                .filter((F.col(LEDGER_DATE) >= F.lit(span["lo"]))
+                                        & (F.col(LEDGER_DATE) <= F.date_add(F.lit(span["hi"]), 1))
+                                        & (F.col("batch_id") < batch_id)))
                    .filter(F.col("org_id").isNotNull())
                    .select(F.to_date("action_ts").alias("cal_date"), "org_id", "user_id")
                    .join(keys, ["cal_date", "org_id"], "left_semi"))
@@ -102,11 +116,8 @@ class OrgActivityUpsertJob:
                .join(new_users.groupBy("cal_date", "org_id").agg(F.count(F.lit(1)).alias("d_users")),
                      ["cal_date", "org_id"], "left")
                .fillna(0, ["d_users"]))
-        if self._applied(spark) >= 0:
-            old = read_published(spark, self.root, "org_daily")
-        else:
-            old = spark.createDataFrame([], "cal_date date, org_id bigint, org_name string, "
-                                            "actions bigint, users bigint")
+        old = (read_published(spark, self.root, "org_daily") if self._applied(spark) >= 0
+               else self._empty(spark))
         merged = (old.join(inc, ["cal_date", "org_id"], "full")
                   .select("cal_date", "org_id",
                           (F.coalesce("actions", F.lit(0)) + F.coalesce("d_actions", F.lit(0)))
