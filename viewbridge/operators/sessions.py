@@ -36,11 +36,16 @@ def sessionize(actions: DataFrame, gap_seconds: int = 1800, user_col: str = "use
     exceeds ``gap_seconds``. With ``carry``, a column ``prev_<carry>`` holds
     that column's value on the previous action of the same session (null on
     the first action of a session).
+
+    Pass only the columns the caller needs: the per-day summary keeps the
+    day's last row whole, so both branches read the same columns and Spark
+    reuses one (user, day) shuffle for them.
     """
     gap_us = int(gap_seconds) * 1_000_000
     a = (actions
          .withColumn("_day", F.to_date(F.col(time_col)))
          .withColumn("_us", micros(time_col)))
+    row_cols = [c for c in a.columns if c not in ("_us",)]
     w_in = Window.partitionBy(user_col, "_day").orderBy("_us", tie_col)
     a = a.withColumn("_prev_us", F.lag("_us").over(w_in))
     if carry:
@@ -53,15 +58,15 @@ def sessionize(actions: DataFrame, gap_seconds: int = 1800, user_col: str = "use
         "_inner_run",
         F.sum("_inner_start").over(w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
 
-    aggs = [F.min("_us").alias("_first_us"), F.max("_us").alias("_last_us"),
-            F.sum("_inner_start").alias("_inner_starts")]
-    if carry:
-        aggs.append(F.max(F.struct("_us", tie_col, carry)).getField(carry).alias("_last_carry"))
-    days = a.groupBy(user_col, "_day").agg(*aggs)
+    last_row = F.max(F.struct("_us", tie_col, *[c for c in row_cols if c != tie_col]))
+    days = a.groupBy(user_col, "_day").agg(
+        F.min("_us").alias("_first_us"), last_row.alias("_last"),
+        F.sum("_inner_start").alias("_inner_starts"))
+    days = days.withColumn("_last_us", F.col("_last._us"))
     w_days = Window.partitionBy(user_col).orderBy("_day")
     days = days.withColumn("_prev_last_us", F.lag("_last_us").over(w_days))
     if carry:
-        days = days.withColumn("_prev_day_carry", F.lag("_last_carry").over(w_days))
+        days = days.withColumn("_prev_day_carry", F.lag(F.col("_last").getField(carry)).over(w_days))
     days = days.withColumn(
         "_opens",
         F.when(F.col("_prev_last_us").isNull()
