@@ -126,13 +126,20 @@ def top_users_by_actions_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def org_month_over_month(log: DataFrame) -> DataFrame:
+    """Actions per (org, month) with the previous calendar month's count and growth.
+
+    The previous month comes from a ``lag`` over the org's own months (at
+    most one row per month, so no org is a hot partition); it counts only
+    when that row is exactly one month earlier.
+    """
     acts = canonical_actions(log, "org_id").filter(F.col("org_id").isNotNull())
     cur = (acts.groupBy("org_id", month_start("event_date").alias("month"))
            .agg(F.count(F.lit(1)).alias("actions")))
-    prev = cur.select("org_id", F.add_months("month", 1).alias("month"),
-                      F.col("actions").alias("prev_actions"))
-    out = cur.join(prev, ["org_id", "month"], "left").withColumn(
-        "prev_actions", F.coalesce("prev_actions", F.lit(0)).cast("bigint"))
+    w = Window.partitionBy("org_id").orderBy("month")
+    prev_is_last_month = F.lag("month").over(w) == F.add_months("month", -1)
+    out = cur.withColumn(
+        "prev_actions",
+        F.when(prev_is_last_month, F.lag("actions").over(w)).otherwise(F.lit(0)).cast("bigint"))
     return out.withColumn(
         "growth",
         F.when(F.col("prev_actions") > 0,
@@ -163,11 +170,15 @@ def activity_cube_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def app_version_adoption(log: DataFrame) -> DataFrame:
+    """Users per (week, version) and their share of the week's users.
+
+    Both counts come from one set of distinct (week, version, user) triples.
+    """
     acts = (canonical_actions(log, "user_id", "app_version")
-            .filter(F.col("user_id").isNotNull() & F.col("app_version").isNotNull())
-            .withColumn("week", week_monday("event_date")))
-    per_version = acts.groupBy("week", "app_version").agg(F.countDistinct("user_id").alias("users"))
-    per_week = acts.groupBy("week").agg(F.countDistinct("user_id").alias("week_users"))
+            .filter(F.col("user_id").isNotNull() & F.col("app_version").isNotNull()))
+    triples = acts.select(week_monday("event_date").alias("week"), "app_version", "user_id").distinct()
+    per_version = triples.groupBy("week", "app_version").agg(F.count(F.lit(1)).alias("users"))
+    per_week = triples.groupBy("week").agg(F.countDistinct("user_id").alias("week_users"))
     return (per_version.join(per_week, "week")
             .withColumn("share", F.col("users") / F.col("week_users"))
             .select("week", "app_version", "users", "share"))
@@ -235,16 +246,22 @@ def rolling_7day_active_users_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weekly_retention_cohorts(log: DataFrame, weeks: int = 12) -> DataFrame:
+    """Users by the week of their first action, and how many return in each later week.
+
+    Work runs on distinct (user, week) pairs: a user's cohort is the minimum
+    over the user's own weeks (at most one row per week, so a busy account
+    is no hot partition), and offset 0 of every cohort counts its size.
+    """
     acts = canonical_actions(log, "user_id").filter(F.col("user_id").isNotNull())
     user_weeks = acts.select("user_id", week_monday("event_date").alias("week")).distinct()
-    cohorts = user_weeks.groupBy("user_id").agg(F.min("week").alias("cohort_week"))
-    offsets = (user_weeks.join(cohorts, "user_id")
-               .withColumn("week_offset",
-                           (F.datediff("week", "cohort_week") / 7).cast("int"))
+    w = Window.partitionBy("user_id")
+    offsets = (user_weeks.withColumn("cohort_week", F.min("week").over(w))
+               .withColumn("week_offset", (F.datediff("week", "cohort_week") / 7).cast("int"))
                .filter(F.col("week_offset") <= weeks))
     retained = offsets.groupBy("cohort_week", "week_offset").agg(
-        F.countDistinct("user_id").alias("retained_users"))
-    sizes = cohorts.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
+        F.count(F.lit(1)).alias("retained_users"))
+    sizes = retained.filter(F.col("week_offset") == 0).select(
+        "cohort_week", F.col("retained_users").alias("cohort_size"))
     grid = (sizes.select("cohort_week", "cohort_size",
                          F.explode(F.sequence(F.lit(0), F.lit(weeks))).alias("week_offset"))
             .filter(F.date_add("cohort_week", F.col("week_offset") * 7)
