@@ -18,27 +18,26 @@ from viewbridge.sources.lake import PLATFORM_TABLES
 def profile_table(name: str, df: DataFrame) -> DataFrame:
     """Rows, nulls and exact distinct non-null values of every column, plus repeated rows.
 
-    One aggregation computes every column's figures and the number of
-    distinct rows (Spark expands each row once per distinct expression and
-    combines map-side before the shuffle).
+    Each column gets its own single-column aggregation: the columnar scan
+    reads just that column, and its distinct values are combined map-side
+    before the shuffle. (One aggregation over all columns would expand every
+    row once per column.) The union runs as one job, so the per-column
+    stages run side by side. Repeated rows come from one distinct count over
+    whole rows, joined to the per-column rows by table name.
     """
-    cols = df.columns
-    aggs = [F.count(F.lit(1)).alias("_rows"),
-            F.countDistinct(F.struct(*[F.col(c) for c in cols])).alias("_distinct_rows")]
-    for i, c in enumerate(cols):
-        aggs.append(F.count(F.col(c)).alias(f"_nn{i}"))
-        aggs.append(F.countDistinct(F.col(c)).alias(f"_d{i}"))
-    stats = df.agg(*aggs)
-    entries = F.array(*[
-        F.struct(F.lit(c.lower()).alias("column_name"),
-                 (F.col("_rows") - F.col(f"_nn{i}")).alias("nulls"),
-                 F.col(f"_d{i}").alias("distinct_values"))
-        for i, c in enumerate(cols)])
-    return stats.select(
-        F.lit(name.lower()).alias("table_name"), F.col("_rows").alias("rows"),
-        (F.col("_rows") - F.col("_distinct_rows")).alias("repeated_rows"),
-        F.inline(entries)).select("table_name", "column_name", "rows", "nulls",
-                                  "distinct_values", "repeated_rows")
+    table = F.lit(name.lower()).alias("table_name")
+    parts = [df.agg(table, F.lit(c.lower()).alias("column_name"),
+                    F.count(F.lit(1)).alias("rows"),
+                    (F.count(F.lit(1)) - F.count(F.col(c))).alias("nulls"),
+                    F.countDistinct(F.col(c)).alias("distinct_values"))
+             for c in df.columns]
+    per_column = reduce(DataFrame.unionByName, parts)
+    rows = df.agg(table, F.count(F.lit(1)).alias("_all"))
+    distinct_rows = df.distinct().agg(table, F.count(F.lit(1)).alias("_distinct"))
+    repeated = rows.join(distinct_rows, "table_name").select(
+        "table_name", (F.col("_all") - F.col("_distinct")).alias("repeated_rows"))
+    return per_column.join(F.broadcast(repeated), "table_name").select(
+        "table_name", "column_name", "rows", "nulls", "distinct_values", "repeated_rows")
 
 
 def table_quality_profile(frames: dict[str, DataFrame]) -> DataFrame:
