@@ -3,7 +3,6 @@
 import datetime as dt
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from frames import data_dir

@@ -11,7 +11,6 @@ from frames import data_dir
 from viewbridge.operators.graph import ancestor_pairs, connected_components
 from viewbridge.operators.sessions import sessionize
 from viewbridge.plans import orgs, sessions
-from viewbridge.sources.lake import read_table
 
 BASE = dt.datetime(2024, 3, 1, 23, 0, 0)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from viewbridge.operators.actions import (
     ACTION_SPAN_END, ACTION_SPAN_START, CANONICAL_ACTIONS_SQL, canonical_actions,
     plausible_action_ts)
-from viewbridge.operators.timecols import micros, month_start, ntz, week_monday
+from viewbridge.operators.timecols import micros, month_start, week_monday
 from viewbridge.functions.text import client_address
 from viewbridge.plans.common import fixed_dimension, log_table, table
 
