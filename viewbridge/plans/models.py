@@ -102,7 +102,7 @@ def bot_account_scoring(log: DataFrame, users: DataFrame, grants: DataFrame) ->
     z = f
     zpd = (F.log1p("per_day") - F.lit(mean)) / F.lit(std)
     zpd = F.greatest(F.least(zpd, F.lit(3.0)), F.lit(-3.0))
-    # Regular spacing only counts as evidence once there are enough gaps to judge.
+    # Regular spacing only counts as evidence once there are enough gaps to tell.
     weight = F.least(F.col("actions") / F.lit(50.0), F.lit(1.0))
     regular = weight * (1 - F.least(F.col("gap_cv"), F.lit(1.0)))
     logit = (0.8 * zpd + 4.0 * F.col("mix_api_call") + 1.5 * regular
