@@ -7,6 +7,7 @@ restart from the checkpoint gives the same final result.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from viewbridge.operators.actions import normalized_code
 from viewbridge.operators.sessions import sessionize
 from viewbridge.sources.tables import publish_table, read_published, read_text
-from viewbridge.streaming.ledger import LEDGER_DATE, ActionLedger, kept_on_time, run_stream
+from viewbridge.streaming.ledger import ActionLedger, kept_on_time, run_stream
 
 WINDOW_MINUTES = 10
 
@@ -33,7 +34,7 @@ class DedupJob:
         self.ledger = ActionLedger(root)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.ledger.record(batch, batch_id)
+        self.ledger.record(batch, batch_id, read_back=False)
 
     def result(self, spark: SparkSession) -> DataFrame:
         return self.ledger.read(spark)
@@ -57,7 +58,7 @@ class WindowCountJob:
                            .cast("timestamp_ntz").alias("window_start"),
                            normalized_code("action_type").alias("action_type"))
                .agg(F.count(F.lit(1)).alias("actions")))
-        inc.write.mode("overwrite").parquet(f"{self.root}/counts/batch_id={batch_id}")
+        inc.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/counts/batch_id={batch_id}")
 
     def result(self, spark: SparkSession) -> DataFrame:
         inc = spark.read.parquet(f"{self.root}/counts")
@@ -103,10 +104,8 @@ class OrgActivityUpsertJob:
             return
         # A kept action of day D was received on D or the next day, so only
         # those ledger date partitions can hold earlier actions of the keys.
-        earlier = (kept_on_time(spark.read.parquet(self.ledger.path)
-                                .filter((F.col(LEDGER_DATE) >= F.lit(span["lo"]))
-                                        & (F.col(LEDGER_DATE) <= F.date_add(F.lit(span["hi"]), 1))
-                                        & (F.col("batch_id") < batch_id)))
+        ledger = self.ledger.read_dates(spark, span["lo"], span["hi"] + dt.timedelta(days=1))
+        earlier = (kept_on_time(ledger.filter(F.col("batch_id") < batch_id))
                    .filter(F.col("org_id").isNotNull())
                    .select(F.to_date("action_ts").alias("cal_date"), "org_id", "user_id")
                    .join(keys, ["cal_date", "org_id"], "left_semi"))
@@ -145,7 +144,7 @@ class SessionWindowJob:
         self.gap_minutes = gap_minutes
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.ledger.record(batch, batch_id)
+        self.ledger.record(batch, batch_id, read_back=False)
 
     def result(self, spark: SparkSession) -> DataFrame:
         kept = (kept_on_time(self.ledger.read(spark)).filter(F.col("user_id").isNotNull())

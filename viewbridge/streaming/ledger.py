@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewbridge.operators.actions import earliest_copy
+from viewbridge.sources.tables import path_exists
 
 LEDGER_DATE = "_logged_date"
 
@@ -37,31 +38,48 @@ class ActionLedger:
     def path(self) -> str:
         return f"{self.root}/ledger"
 
-    def _recent(self, spark: SparkSession, batch_id: int, since: dt.date) -> DataFrame | None:
-        try:
-            led = spark.read.parquet(self.path)
-        except Exception as missing:  # no batch has written yet
-            if "PATH_NOT_FOUND" in str(missing) or "UNABLE_TO_INFER_SCHEMA" in str(missing):
-                return None
-            raise
-        return led.filter((F.col(LEDGER_DATE) >= F.lit(since)) & (F.col("batch_id") < batch_id))
-
-    def record(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Write the batch's new actions to the ledger and return them (read back)."""
+    def read_dates(self, spark: SparkSession, first: dt.date, last: dt.date) -> DataFrame | None:
+        """Ledger rows (with ``batch_id``) received on dates ``first`` .. ``last``.
+
+        Only those date folders are opened, so the cost follows the date
+        range, not the ledger's history.
+        """
+        days = (last - first).days
+        paths = [f"{self.path}/{LEDGER_DATE}={first + dt.timedelta(days=i)}" for i in range(days + 1)]
+        paths = [p for p in paths if path_exists(spark, p)]
+        if not paths:
+            return None
+        return spark.read.option("basePath", self.path).parquet(*paths)
+
+    def record(self, batch: DataFrame, batch_id: int, read_back: bool = True) -> DataFrame | None:
+        """Write the batch's new actions to the ledger and return them (read back).
+
+        The batch's earliest copies are used twice (their time span, then
+        the write), so they are persisted for the duration of the batch.
+        """
         spark = batch.sparkSession
-        first = earliest_copy(batch)
-        lo = first.agg(F.min("logged_at").alias("m")).first()["m"]
-        if lo is None:
-            return first.limit(0)
-        recent = self._recent(spark, batch_id, (lo - self.horizon).date())
-        if recent is not None:
-            first = first.join(recent.select("action_id"), "action_id", "left_anti")
-        (first.withColumn(LEDGER_DATE, F.to_date("logged_at"))
-         .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(LEDGER_DATE, "batch_id").parquet(self.path))
-        return (spark.read.parquet(self.path).filter(F.col("batch_id") == batch_id)
-                .drop(LEDGER_DATE, "batch_id"))
+        first = earliest_copy(batch).persist()
+        try:
+            span = first.agg(F.min("logged_at").alias("lo"), F.max("logged_at").alias("hi")).first()
+            if span["lo"] is None:
+                return first.limit(0) if read_back else None
+            lo, hi = span["lo"], span["hi"]
+            fresh = first
+            recent = self.read_dates(spark, (lo - self.horizon).date(), hi.date())
+            if recent is not None:
+                recent = recent.filter(F.col("batch_id") < batch_id)
+                fresh = fresh.join(recent.select("action_id"), "action_id", "left_anti")
+            (fresh.withColumn(LEDGER_DATE, F.to_date("logged_at"))
+             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+             .repartition(LEDGER_DATE)  # one file per received date and batch
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(LEDGER_DATE, "batch_id").parquet(self.path))
+        finally:
+            first.unpersist()
+        if not read_back:
+            return None
+        written = self.read_dates(spark, lo.date(), hi.date())
+        return written.filter(F.col("batch_id") == batch_id).drop(LEDGER_DATE, "batch_id")
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.path).drop(LEDGER_DATE, "batch_id")
