@@ -101,3 +101,29 @@ def test_stream_dedup_and_counts_survive_restart(spark):
                     & (F.col("logged_at") <= F.timestamp_add("HOUR", F.lit(24), F.col("action_ts"))))
             .count())
     assert total == kept
+
+
+@pytest.mark.parametrize("sf", [SF, "odd"])
+def test_stream_sessions_equal_batch_sessions(spark, sf):
+    from viewbridge.operators.sessions import sessionize
+    from viewbridge.streaming.ledger import kept_on_time
+    log = read_table(spark, data_dir(sf), "t_useractionlog")
+    base = work_dir(spark, "stream-sessions").replace("file:", "")
+    staged = f"{base}/staged"
+    log.repartitionByRange(6, "logged_at").sortWithinPartitions("logged_at").write.parquet(staged)
+    files = sorted(f for f in os.listdir(staged) if f.endswith(".parquet"))
+    source = f"{base}/source"
+    os.makedirs(source)
+    job = S.SessionWindowJob(f"{base}/s")
+    for part in (files[:3], files[3:]):
+        for f in part:
+            os.link(f"{staged}/{f}", f"{source}/{f}")
+            os.utime(f"{source}/{f}", (1_700_000_000, 1_700_000_000 + files.index(f)))
+        S.run_job(job, S.log_stream(spark, source, quality.LOG_SCHEMA), f"{base}/ck")
+    kept = (kept_on_time(quality.action_log_dedup(log)).filter(F.col("user_id").isNotNull())
+            .select("action_id", "user_id", "action_ts"))
+    batch = (sessionize(kept, 1800, time_col="action_ts")
+             .groupBy("user_id", "session_no")
+             .agg(F.min("action_ts").alias("s"), F.max("action_ts").alias("l"), F.count(F.lit(1)).alias("n"))
+             .select("user_id", "s", F.timestamp_add("MINUTE", F.lit(30), F.col("l")).alias("e"), "n"))
+    assert _multiset(job.result(spark)) == _multiset(batch)

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewbridge.operators.actions import normalized_code
-from viewbridge.operators.sessions import sessionize
 from viewbridge.sources.tables import publish_table, read_published, read_text
 from viewbridge.streaming.ledger import ActionLedger, kept_on_time, run_stream
 
@@ -132,30 +131,71 @@ class OrgActivityUpsertJob:
 
 
 class SessionWindowJob:
-    """Per-user sessions (30-minute inactivity gap) over the kept actions of the stream.
-
-    The ledger holds every kept action once; sessions are formed over it
-    with the skew-safe sessionizer. session_end is the last action plus the
-    gap, as a session window reports it.
+    """Per-user sessions (30-minute inactivity gap) kept up to date batch by batch.
+
+    The session table holds (user_id, session_start, last_ts, actions). A
+    batch's kept actions are points; an existing session can only absorb
+    them if it ended no more than the gap before the batch's earliest
+    action, so only those sessions of the batch's users are taken out,
+    merged with the new points (sorted per user, a new session wherever the
+    next start is more than the gap after everything before it) and put
+    back. Like a session window's state, a session is carried by its
+    aggregate, not by its events. The table is republished with the batch
+    id, so a replayed batch that was already applied is skipped.
     """
 
     def __init__(self, root: str, gap_minutes: int = 30):
+        self.root = root.rstrip("/")
         self.ledger = ActionLedger(root)
         self.gap_minutes = gap_minutes
 
+    def _applied(self, spark) -> int:
+        text = read_text(spark, f"{self.root}/sessions/_CURRENT")
+        return -1 if not text else json.loads(text).get("batch", -1)
+
+    @staticmethod
+    def _empty(spark):
+        return spark.createDataFrame([], "user_id bigint, session_start timestamp_ntz, "
+                                         "last_ts timestamp_ntz, actions bigint")
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.ledger.record(batch, batch_id, read_back=False)
+        spark = batch.sparkSession
+        new = kept_on_time(self.ledger.record(batch, batch_id))
+        applied = self._applied(spark)
+        if batch_id <= applied:
+            return
+        old = read_published(spark, self.root, "sessions") if applied >= 0 else self._empty(spark)
+        points = (new.filter(F.col("user_id").isNotNull())
+                  .select("user_id", F.col("action_ts").alias("session_start"),
+                          F.col("action_ts").alias("last_ts"), F.lit(1).cast("bigint").alias("actions")))
+        lo = points.agg(F.min("session_start")).first()[0]
+        if lo is None:
+            publish_table(old, self.root, "sessions", meta={"batch": batch_id})
+            return
+        reach = F.timestamp_add("MINUTE", F.lit(-self.gap_minutes), F.lit(lo).cast("timestamp_ntz"))
+        users = points.select("user_id").distinct()
+        open_sessions = old.join(users, "user_id", "left_semi").filter(F.col("last_ts") >= reach)
+        untouched = old.join(open_sessions.select("user_id", "session_start"),
+                             ["user_id", "session_start"], "left_anti")
+        items = open_sessions.unionByName(points)
+        w = Window.partitionBy("user_id").orderBy("session_start", "last_ts")
+        reach_before = F.max("last_ts").over(w.rowsBetween(Window.unboundedPreceding, -1))
+        gap = F.timestamp_add("MINUTE", F.lit(self.gap_minutes), reach_before)
+        items = items.withColumn("_new", F.when(reach_before.isNull() | (F.col("session_start") > gap), 1)
+                                 .otherwise(0))
+        items = items.withColumn("_sid", F.sum("_new").over(
+            w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        merged = (items.groupBy("user_id", "_sid")
+                  .agg(F.min("session_start").alias("session_start"), F.max("last_ts").alias("last_ts"),
+                       F.sum("actions").cast("bigint").alias("actions"))
+                  .drop("_sid"))
+        publish_table(untouched.unionByName(merged), self.root, "sessions", meta={"batch": batch_id})
 
     def result(self, spark: SparkSession) -> DataFrame:
-        kept = (kept_on_time(self.ledger.read(spark)).filter(F.col("user_id").isNotNull())
-                .select("action_id", "user_id", "action_ts"))
-        s = sessionize(kept, self.gap_minutes * 60, time_col="action_ts")
-        return (s.groupBy("user_id", "session_no")
-                .agg(F.min("action_ts").alias("session_start"),
-                     F.max("action_ts").alias("_last"), F.count(F.lit(1)).alias("actions"))
-                .select("user_id", "session_start",
-                        F.timestamp_add("MINUTE", F.lit(self.gap_minutes), F.col("_last"))
-                        .alias("session_end"), "actions"))
+        s = read_published(spark, self.root, "sessions")
+        return s.select("user_id", "session_start",
+                        F.timestamp_add("MINUTE", F.lit(self.gap_minutes), F.col("last_ts"))
+                        .alias("session_end"), "actions")
 
 
 def run_job(job, stream: DataFrame, checkpoint: str) -> None:
