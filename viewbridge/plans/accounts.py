@@ -78,6 +78,7 @@ def account_binding_trend(accounts: DataFrame, last_month: str = LAST_REPORTED_M
             .agg(F.count(F.lit(1)).alias("ends")))
     providers = a.groupBy("provider").agg(
         month_start(F.to_date(F.min("bind_at"))).alias("first_month"))
+    # One row per provider (a handful), so one window over all of them is cheap.
     grid = (providers
             .withColumn("first_month", F.min("first_month").over(Window.partitionBy()))
             .select("provider", F.explode(F.sequence(

@@ -95,6 +95,52 @@ def role_grant_audit_monthly_job(spark: SparkSession, root: str) -> DataFrame:
     return role_grant_audit_monthly(table(spark, root, "pl_user_role_rel"))
 
 
+def role_hierarchy_closure(roles: DataFrame) -> DataFrame:
+    """Every (covering role, covered role) pair with the number of levels between them.
+
+    A role covers itself (distance 0) and every role below it; parent
+    links to a missing role or to the role itself are ignored.
+    """
+    links = roles.filter(F.col("parent_role_id").isNotNull()
+                         & (F.col("parent_role_id") != F.col("role_id"))).select(
+        F.col("role_id").alias("node"), F.col("parent_role_id").alias("parent"))
+    links = links.join(roles.select(F.col("role_id").alias("parent")), "parent", "left_semi")
+    pairs = ancestor_pairs(roles.select(F.col("role_id").alias("node")), links, include_self=True)
+    return pairs.select(F.col("ancestor").cast("int").alias("covering_role_id"),
+                        F.col("node").cast("int").alias("role_id"), F.col("depth").cast("int"))
+
+
+def role_hierarchy_closure_job(spark: SparkSession, root: str) -> DataFrame:
+    return role_hierarchy_closure(table(spark, root, "pl_roles"))
+
+
+def stale_role_grants(grants: DataFrame, users: DataFrame, roles: DataFrame) -> DataFrame:
+    """Active grant rows that should be revoked, with the first reason that applies.
+
+    Reasons, in order: 'missing_user' (no such user), 'deleted_user',
+    'inactive_user' (status other than 1), 'missing_role', 'disabled_role'.
+    """
+    u = users.select("user_id", F.col("is_deleted").alias("_user_deleted"),
+                     F.col("status").alias("_status"), F.lit(True).alias("_user_found"))
+    r = fixed_dimension(roles.select("role_id", F.col("is_enabled").alias("_enabled"),
+                                     F.lit(True).alias("_role_found")))
+    g = (grants.filter(F.col("is_deleted") == 0)
+         .select("rel_id", "user_id", "role_id", "granted_at")
+         .join(u, "user_id", "left").join(r, "role_id", "left"))
+    reason = (F.when(F.col("_user_found").isNull(), F.lit("missing_user"))
+              .when(F.col("_user_deleted") == 1, F.lit("deleted_user"))
+              .when(F.col("_status") != 1, F.lit("inactive_user"))
+              .when(F.col("_role_found").isNull(), F.lit("missing_role"))
+              .when(F.col("_enabled") != 1, F.lit("disabled_role")))
+    return (g.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+            .select("rel_id", "user_id", "role_id", "granted_at", "reason"))
+
+
+def stale_role_grants_job(spark: SparkSession, root: str) -> DataFrame:
+    return stale_role_grants(table(spark, root, "pl_user_role_rel"),
+                             table(spark, root, "pl_userinfo"), table(spark, root, "pl_roles"))
+
+
 # Reference SQL (DuckDB dialect) for the role reports.
 _ACTIVE_GRANTS_SQL = """
 WITH ag AS (SELECT g.* FROM pl_user_role_rel g
@@ -140,3 +186,33 @@ SELECT CAST(date_trunc('month', granted_at) AS DATE) AS month, granted_by, count
        count(DISTINCT role_id) AS roles
 FROM pl_user_role_rel GROUP BY 1, 2
 """
+
+ROLE_HIERARCHY_CLOSURE_SQL = """
+WITH RECURSIVE links AS (
+  SELECT r.role_id AS node, r.parent_role_id AS parent FROM pl_roles r
+  WHERE r.parent_role_id IS NOT NULL AND r.parent_role_id <> r.role_id
+    AND r.parent_role_id IN (SELECT role_id FROM pl_roles)),
+walk(node, ancestor, depth) AS (
+  SELECT node, parent, 1 FROM links
+  UNION
+  SELECT w.node, l.parent, w.depth + 1 FROM walk w JOIN links l ON l.node = w.ancestor
+  WHERE w.depth < (SELECT count(*) FROM pl_roles))
+SELECT CAST(ancestor AS INTEGER) AS covering_role_id, CAST(node AS INTEGER) AS role_id,
+       CAST(min(depth) AS INTEGER) AS depth
+FROM walk WHERE node <> ancestor GROUP BY 1, 2
+UNION ALL SELECT role_id, role_id, 0 FROM pl_roles
+"""
+
+STALE_ROLE_GRANTS_SQL = """
+SELECT g.rel_id, g.user_id, g.role_id, g.granted_at,
+       CASE WHEN u.user_id IS NULL THEN 'missing_user'
+            WHEN u.is_deleted = 1 THEN 'deleted_user'
+            WHEN u.status <> 1 THEN 'inactive_user'
+            WHEN r.role_id IS NULL THEN 'missing_role'
+            WHEN r.is_enabled <> 1 THEN 'disabled_role' END AS reason
+FROM pl_user_role_rel g
+LEFT JOIN pl_userinfo u ON u.user_id = g.user_id
+LEFT JOIN pl_roles r ON r.role_id = g.role_id
+WHERE g.is_deleted = 0 AND (u.user_id IS NULL OR u.is_deleted = 1 OR u.status <> 1
+      OR r.role_id IS NULL OR r.is_enabled <> 1)
+"""
