@@ -51,3 +51,21 @@ def test_only_fixed_tables_are_broadcast_by_hint(spark):
     analyzed = df._jdf.queryExecution().optimizedPlan().toString()
     hints = analyzed.count("broadcast")
     assert hints <= 1
+
+
+def test_reports_over_the_deduplicated_log_skip_the_dedup(spark, tmp_path):
+    from frames import spark_rows
+    from viewbridge.plans import quality, sessions
+    root = data_dir("sf0.01")
+    log = read_table(spark, root, "t_useractionlog")
+    quality.write_deduplicated_log(log, str(tmp_path / "dedup"))
+    dedup = spark.read.parquet(str(tmp_path / "dedup"))
+    pairs = [
+        (activity.action_type_daily_counts(log), activity.action_type_daily_counts(dedup)),
+        (sessions.session_summary(log), sessions.session_summary(dedup)),
+        (activity.top_users_by_actions(log), activity.top_users_by_actions(dedup)),
+    ]
+    for raw, pre in pairs:
+        assert "WindowGroupLimit [action_id" not in _plan(pre)
+        assert "WindowGroupLimit [action_id" in _plan(raw)
+        assert spark_rows(raw) == spark_rows(pre)

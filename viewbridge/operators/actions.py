@@ -83,11 +83,17 @@ def canonical_actions(log: DataFrame, *needed: str) -> DataFrame:
     not read (the JSON ``detail`` above all); ties between copies logged at
     the same instant are broken on those columns. Without ``needed`` every
     column is kept.
+
+    A log that already holds one row per action (the output of
+    :func:`dedup_with_copies`, recognized by its ``copies`` column) is taken
+    as is, so a pipeline can deduplicate once and run every report on that.
     """
     if needed:
         keep = list(BASE_COLUMNS) + [c for c in needed if c not in BASE_COLUMNS]
-        log = log.select(*keep)
-    first = earliest_copy(log)
+        log = log.select(*keep, *(["copies"] if "copies" in log.columns else []))
+    # The deduplicated log (one row per action, with its ``copies`` count)
+    # needs no second pass: reports over it skip the dedup shuffle.
+    first = log.drop("copies") if "copies" in log.columns else earliest_copy(log)
     return (first
             .withColumn("event_ts", event_time())
             .withColumn("event_date", F.to_date("event_ts"))
