@@ -19,6 +19,8 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 POINTER = "_CURRENT"
 
@@ -101,3 +103,46 @@ def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
         raise FileNotFoundError(f"table {name!r} has no published version under {root}")
     df = spark.read.parquet(f"{table_dir(root, name)}/{rec['version']}")
     return df.drop(*[c for c in rec.get("partition_by", []) if c.startswith("_")])
+
+
+def publish_partitions(df: DataFrame, root: str, name: str, column: str,
+                       meta: dict | None = None, replaces=()) -> None:
+    """Replace only the partitions of table ``name`` whose ``column`` values occur in ``df``.
+
+    ``df`` must hold the complete new content of each partition it touches;
+    values listed in ``replaces`` that have no rows in ``df`` are removed.
+    The rows are written under a fresh version folder, one folder per value;
+    then the pointer, which maps every value to the folder holding its
+    current rows, is replaced atomically. Untouched partitions keep their
+    folders, so an update costs what it touches, not the table's size.
+    """
+    spark = df.sparkSession
+    version = f"v-{uuid.uuid4().hex}"
+    path = f"{table_dir(root, name)}/{version}"
+    (df.withColumn("_part", F.col(column).cast("string"))
+     .repartition("_part").write.mode("errorifexists").partitionBy("_part").parquet(path))
+    record = current_version(spark, root, name) or {"parts": {}, "schema": df.schema.json()}
+    for value in replaces:
+        record["parts"].pop(str(value), None)
+    for folder in list_names(spark, path):
+        if folder.startswith("_part="):
+            record["parts"][folder[len("_part="):]] = f"{path}/{folder}"
+    record.update(meta or {})
+    write_text_atomic(spark, f"{table_dir(root, name)}/{POINTER}", json.dumps(record))
+
+
+def read_partition_table(spark: SparkSession, root: str, name: str,
+                         values=None) -> DataFrame:
+    """Current rows of a table kept by :func:`publish_partitions` (optionally only ``values``)."""
+    rec = current_version(spark, root, name)
+    if rec is None:
+        raise FileNotFoundError(f"table {name!r} has no published version under {root}")
+    schema = T.StructType.fromJson(json.loads(rec["schema"]))
+    parts = rec["parts"]
+    if values is not None:
+        wanted = {str(v) for v in values}
+        parts = {k: v for k, v in parts.items() if k in wanted}
+    if not parts:
+        return spark.createDataFrame([], schema)
+    df = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*parts.values())
+    return df.select(*schema.fieldNames())

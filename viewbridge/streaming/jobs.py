@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewbridge.operators.actions import normalized_code
-from viewbridge.sources.tables import publish_table, read_published, read_text
+from viewbridge.sources.tables import (
+    current_version, publish_partitions, read_partition_table, read_text)
 from viewbridge.streaming.ledger import ActionLedger, kept_on_time, run_stream
 
 WINDOW_MINUTES = 10
@@ -98,8 +99,8 @@ class OrgActivityUpsertJob:
         keys = new.select("cal_date", "org_id").distinct()
         span = keys.agg(F.min("cal_date").alias("lo"), F.max("cal_date").alias("hi")).first()
         if span["lo"] is None:
-            publish_table(read_published(spark, self.root, "org_daily") if self._applied(spark) >= 0
-                          else self._empty(spark), self.root, "org_daily", meta={"batch": batch_id})
+            publish_partitions(self._empty(spark), self.root, "org_daily", "cal_date",
+                               meta={"batch": batch_id})
             return
         # A kept action of day D was received on D or the next day, so only
         # those ledger date partitions can hold earlier actions of the keys.
@@ -114,8 +115,9 @@ class OrgActivityUpsertJob:
                .join(new_users.groupBy("cal_date", "org_id").agg(F.count(F.lit(1)).alias("d_users")),
                      ["cal_date", "org_id"], "left")
                .fillna(0, ["d_users"]))
-        old = (read_published(spark, self.root, "org_daily") if self._applied(spark) >= 0
-               else self._empty(spark))
+        dates = [r.cal_date for r in keys.select("cal_date").distinct().collect()]
+        old = (read_partition_table(spark, self.root, "org_daily", dates)
+               if self._applied(spark) >= 0 else self._empty(spark))
         merged = (old.join(inc, ["cal_date", "org_id"], "full")
                   .select("cal_date", "org_id",
                           (F.coalesce("actions", F.lit(0)) + F.coalesce("d_actions", F.lit(0)))
@@ -124,10 +126,11 @@ class OrgActivityUpsertJob:
                           .cast("bigint").alias("users"))
                   .join(self.orgs, "org_id", "left")
                   .select("cal_date", "org_id", "org_name", "actions", "users"))
-        publish_table(merged, self.root, "org_daily", meta={"batch": batch_id})
+        # Only the touched days are rewritten.
+        publish_partitions(merged, self.root, "org_daily", "cal_date", meta={"batch": batch_id})
 
     def result(self, spark: SparkSession) -> DataFrame:
-        return read_published(spark, self.root, "org_daily")
+        return read_partition_table(spark, self.root, "org_daily")
 
 
 class SessionWindowJob:
@@ -156,7 +159,7 @@ class SessionWindowJob:
     @staticmethod
     def _empty(spark):
         return spark.createDataFrame([], "user_id bigint, session_start timestamp_ntz, "
-                                         "last_ts timestamp_ntz, actions bigint")
+                                         "last_ts timestamp_ntz, actions bigint, last_date date")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -164,17 +167,27 @@ class SessionWindowJob:
         applied = self._applied(spark)
         if batch_id <= applied:
             return
-        old = read_published(spark, self.root, "sessions") if applied >= 0 else self._empty(spark)
         points = (new.filter(F.col("user_id").isNotNull())
                   .select("user_id", F.col("action_ts").alias("session_start"),
                           F.col("action_ts").alias("last_ts"), F.lit(1).cast("bigint").alias("actions")))
         lo = points.agg(F.min("session_start")).first()[0]
         if lo is None:
-            publish_table(old, self.root, "sessions", meta={"batch": batch_id})
+            publish_partitions(self._empty(spark), self.root, "sessions", "last_date",
+                               meta={"batch": batch_id})
             return
-        reach = F.timestamp_add("MINUTE", F.lit(-self.gap_minutes), F.lit(lo).cast("timestamp_ntz"))
+        reach = lo - dt.timedelta(minutes=self.gap_minutes)
+        # Sessions that can still grow end at or after ``reach``; the table is
+        # partitioned by the day of a session's last action, so only the
+        # partitions from that day on are read and rewritten.
+        recent = []
+        if applied >= 0:
+            recent = [d for d in current_version(spark, self.root, "sessions")["parts"]
+                      if d >= reach.date().isoformat()]
+        old = (read_partition_table(spark, self.root, "sessions", recent).drop("last_date")
+               if recent else self._empty(spark).drop("last_date"))
         users = points.select("user_id").distinct()
-        open_sessions = old.join(users, "user_id", "left_semi").filter(F.col("last_ts") >= reach)
+        reach_col = F.lit(reach.isoformat(sep=" ")).cast("timestamp_ntz")
+        open_sessions = old.join(users, "user_id", "left_semi").filter(F.col("last_ts") >= reach_col)
         untouched = old.join(open_sessions.select("user_id", "session_start"),
                              ["user_id", "session_start"], "left_anti")
         items = open_sessions.unionByName(points)
@@ -189,10 +202,12 @@ class SessionWindowJob:
                   .agg(F.min("session_start").alias("session_start"), F.max("last_ts").alias("last_ts"),
                        F.sum("actions").cast("bigint").alias("actions"))
                   .drop("_sid"))
-        publish_table(untouched.unionByName(merged), self.root, "sessions", meta={"batch": batch_id})
+        content = untouched.unionByName(merged).withColumn("last_date", F.to_date("last_ts"))
+        publish_partitions(content, self.root, "sessions", "last_date",
+                           meta={"batch": batch_id}, replaces=recent)
 
     def result(self, spark: SparkSession) -> DataFrame:
-        s = read_published(spark, self.root, "sessions")
+        s = read_partition_table(spark, self.root, "sessions")
         return s.select("user_id", "session_start",
                         F.timestamp_add("MINUTE", F.lit(self.gap_minutes), F.col("last_ts"))
                         .alias("session_end"), "actions")
