@@ -127,3 +127,14 @@ def test_stream_sessions_equal_batch_sessions(spark, sf):
              .agg(F.min("action_ts").alias("s"), F.max("action_ts").alias("l"), F.count(F.lit(1)).alias("n"))
              .select("user_id", "s", F.timestamp_add("MINUTE", F.lit(30), F.col("l")).alias("e"), "n"))
     assert _multiset(job.result(spark)) == _multiset(batch)
+
+
+def test_partition_publish_replaces_only_touched_partitions(spark):
+    from viewbridge.sources.tables import publish_partitions, read_partition_table
+    target = work_dir(spark, "parts-test")
+    first = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), ("c", 4)], "k string, v int")
+    publish_partitions(first, target, "t", "k", meta={"batch": 0})
+    publish_partitions(spark.createDataFrame([("b", 30)], "k string, v int"), target, "t", "k",
+                       meta={"batch": 1}, replaces=["b", "c"])
+    assert _multiset(read_partition_table(spark, target, "t")) == [("a", 1), ("a", 2), ("b", 30)]
+    assert _multiset(read_partition_table(spark, target, "t", ["b"])) == [("b", 30)]
