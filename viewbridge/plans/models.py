@@ -49,9 +49,11 @@ def timing_regularity(log: DataFrame) -> DataFrame:
     """Per user: mean and coefficient of variation of gaps between consecutive actions.
 
     Gaps are taken inside (user, day) partitions, so a busy account spreads
-    over many tasks; the first gap of each day is left out.
+    over many tasks; the first gap of each day is left out. The actions are
+    projected as in :func:`activity_features`, so both share one dedup
+    shuffle.
     """
-    acts = canonical_actions(log, "user_id").filter(F.col("user_id").isNotNull()).select(
+    acts = canonical_actions(log, "user_id", "device").filter(F.col("user_id").isNotNull()).select(
         "user_id", "event_date", micros("event_ts").alias("us"))
     w = Window.partitionBy("user_id", "event_date").orderBy("us")
     gaps = acts.withColumn("gap", (F.col("us") - F.lag("us").over(w)) / 1e6).filter(
