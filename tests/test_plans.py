@@ -58,8 +58,7 @@ def test_reports_over_the_deduplicated_log_skip_the_dedup(spark, tmp_path):
     from viewbridge.plans import quality, sessions
     root = data_dir("sf0.01")
     log = read_table(spark, root, "t_useractionlog")
-    quality.write_deduplicated_log(log, str(tmp_path / "dedup"))
-    dedup = spark.read.parquet(str(tmp_path / "dedup"))
+    dedup = quality.write_deduplicated_log(log, str(tmp_path / "lake"))
     pairs = [
         (activity.action_type_daily_counts(log), activity.action_type_daily_counts(dedup)),
         (sessions.session_summary(log), sessions.session_summary(dedup)),

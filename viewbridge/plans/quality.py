@@ -12,6 +12,7 @@ from viewbridge.operators.actions import COPY_ORDER_SQL, LOG_COLUMNS, dedup_with
 from viewbridge.operators.timecols import ntz
 from viewbridge.plans.search import is_json_object, parsed_detail
 from viewbridge.plans.common import table
+from viewbridge.sources.tables import publish_table, read_published
 from viewbridge.sources.lake import PLATFORM_TABLES
 
 
@@ -137,22 +138,33 @@ def action_log_validation(log: DataFrame) -> DataFrame:
     return flagged.withColumn("valid", F.col("reason").isNull())
 
 
-def write_validated(log: DataFrame, path: str) -> DataFrame:
-    """Write clean rows to ``path/valid=true`` and quarantined rows (with reason) to
-    ``path/valid=false`` in one pass; returns (action_id, logged_at, valid, reason)."""
+def write_validated(log: DataFrame, root: str, name: str = "t_useractionlog_checked") -> DataFrame:
+    """Publish the checked log in one pass: clean rows under ``valid=true``, quarantined rows
+    (with their reason) under ``valid=false``; returns (action_id, logged_at, valid, reason)."""
     flagged = action_log_validation(log)
-    flagged.write.mode("overwrite").partitionBy("valid").parquet(path)
+    path = publish_table(flagged, root, name, partition_by=["valid"])
     back = log.sparkSession.read.parquet(path)
     return back.select("action_id", "logged_at", "valid", "reason")
 
 
+def clean_rows(spark: SparkSession, root: str, name: str = "t_useractionlog_checked") -> DataFrame:
+    """The valid rows of the latest checked log."""
+    return read_published(spark, root, name).filter(F.col("valid")).drop("valid", "reason")
+
+
+def quarantined_rows(spark: SparkSession, root: str, name: str = "t_useractionlog_checked") -> DataFrame:
+    """The rows that failed a rule, with the reason."""
+    return read_published(spark, root, name).filter(~F.col("valid")).drop("valid")
+
+
 def action_log_dedup(log: DataFrame) -> DataFrame:
     return dedup_with_copies(log).select(*LOG_COLUMNS, F.col("copies").cast("bigint"))
 
 
-def write_deduplicated_log(log: DataFrame, path: str) -> DataFrame:
-    action_log_dedup(log).write.mode("overwrite").parquet(path)
-    return log.sparkSession.read.parquet(path)
+def write_deduplicated_log(log: DataFrame, root: str, name: str = "t_useractionlog_dedup") -> DataFrame:
+    """Publish the deduplicated log as a new version of table ``name`` under ``root``."""
+    publish_table(action_log_dedup(log), root, name)
+    return read_published(log.sparkSession, root, name)
 
 
 # Reference SQL (DuckDB dialect).

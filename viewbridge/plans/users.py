@@ -10,6 +10,7 @@ from viewbridge.operators.actions import CANONICAL_ACTIONS_SQL, WHITESPACE, cano
 from viewbridge.operators.timecols import ntz, seconds_between
 from viewbridge.plans.common import fixed_dimension, log_table, table
 from viewbridge.plans.roles import active_grants
+from viewbridge.sources.tables import publish_table, read_published
 
 
 def post_code_key(col="post_code"):
@@ -58,10 +59,10 @@ def pii_masked_user_export(users: DataFrame) -> DataFrame:
                         mask_email("email").alias("email_masked"))
 
 
-def write_masked_export(users: DataFrame, path: str) -> DataFrame:
-    out = pii_masked_user_export(users)
-    out.write.mode("overwrite").parquet(path)
-    return out.sparkSession.read.parquet(path)
+def write_masked_export(users: DataFrame, root: str, name: str = "pl_userinfo_masked") -> DataFrame:
+    """Publish the masked export as a new version of table ``name`` under ``root``."""
+    publish_table(pii_masked_user_export(users), root, name)
+    return read_published(users.sparkSession, root, name)
 
 
 def user_registrations_daily(users: DataFrame) -> DataFrame:
@@ -154,11 +155,11 @@ def user_profile_dimension(users: DataFrame, orgs: DataFrame, posts: DataFrame,
                     "last_event_ts", "is_deleted"))
 
 
-def write_user_profile_dimension(frames: dict, path: str) -> DataFrame:
-    """Build the dimension and replace the table at ``path`` whole."""
+def write_user_profile_dimension(frames: dict, root: str, name: str = "dim_user") -> DataFrame:
+    """Build the dimension and publish it whole as the new version of table ``name``."""
     dim = user_profile_dimension(**frames)
-    dim.write.mode("overwrite").parquet(path)
-    return dim.sparkSession.read.parquet(path)
+    publish_table(dim, root, name)
+    return read_published(dim.sparkSession, root, name)
 
 
 # Reference SQL (DuckDB dialect) for the user reports where DuckDB can state them.

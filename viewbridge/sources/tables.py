@@ -32,16 +32,19 @@ def _fs(spark: SparkSession, path: str):
 
 
 def write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
-    """Replace the file at ``path`` with ``text`` in one rename."""
+    """Replace the file at ``path`` with ``text`` in one atomic rename."""
+    jvm = spark._jvm
     fs, target = _fs(spark, path)
-    tmp = spark._jvm.org.apache.hadoop.fs.Path(f"{path}.tmp-{uuid.uuid4().hex}")
-    out = fs.create(tmp, True)
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.tmp-{uuid.uuid4().hex}")
+    out = fs.create(tmp, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(target):
-        fs.delete(target, False)  # the pointer file this function wrote earlier
-    if not fs.rename(tmp, target):
-        raise OSError(f"could not publish {path}")
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        target.toUri(), spark._jsc.hadoopConfiguration())
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context.rename(tmp, target, options)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
