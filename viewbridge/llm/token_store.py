@@ -25,7 +25,7 @@ from viewbridge.sources.lake import read_table
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 #: A shard is closed once it holds this many tokens.
-SHARD_TOKENS = 1 << 21
+SHARD_TOKENS = 1 << 18
 
 SHARD = pa.schema([("part", pa.int32()), ("first", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
                    ("lengths", pa.list_(pa.int64())), ("planes", pa.list_(pa.binary()))])
@@ -41,11 +41,15 @@ class WaveletMatrix:
 
     @classmethod
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
-        planes, length = [], len(ids)
-        for shift in reversed(range(int(ids.max(initial=0)).bit_length())):
-            ones = (ids >> shift & 1).astype(bool)
+        planes, length, largest = [], len(ids), int(ids.max(initial=0))
+        ids = ids.astype(np.min_scalar_type(largest))
+        for shift in reversed(range(largest.bit_length())):
+            ones = ids & ids.dtype.type(1 << shift) != 0
             planes.append(np.packbits(ones, bitorder="little").tobytes())
-            ids = np.concatenate([ids[~ones], ids[ones]])
+            parted, zeros = np.empty_like(ids), length - np.count_nonzero(ones)
+            np.compress(~ones, ids, out=parted[:zeros])
+            np.compress(ones, ids, out=parted[zeros:])
+            ids = parted
         return cls(length, planes)
 
     def bits(self, plane: int) -> np.ndarray:
@@ -104,13 +108,15 @@ class WaveletMatrix:
 
     def decode(self) -> np.ndarray:
         """All tokens in order."""
-        ids = np.zeros(self.length, np.uint32)
+        ids = np.zeros(self.length, np.min_scalar_type((1 << len(self.planes)) - 1))
         for plane in reversed(range(len(self.planes))):
             ones, below = self.bits(plane), ids
             zeros = self.length - np.count_nonzero(ones)
             ids = np.empty_like(below)
-            ids[~ones] = below[:zeros]
-            ids[ones] = below[zeros:] | np.uint32(1 << len(self.planes) - 1 - plane)
+            if zeros:
+                np.place(ids, ~ones, below[:zeros])
+            if zeros < self.length:
+                np.place(ids, ones, below[zeros:] | ids.dtype.type(1 << len(self.planes) - 1 - plane))
         return ids
 
 
@@ -156,7 +162,7 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for row in range(batch.num_rows):
                 part, first, doc_ids, lengths, planes = (batch[name][row].as_py() for name in SHARD.names)
-                ids = WaveletMatrix(sum(lengths), planes).decode().astype("<u4", copy=False).tobytes()
+                ids = WaveletMatrix(sum(lengths), planes).decode().astype("<u4").tobytes()
                 ends = np.cumsum(lengths)
                 starts = ends - lengths
                 yield pa.RecordBatch.from_arrays(
