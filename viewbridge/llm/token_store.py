@@ -113,10 +113,8 @@ class WaveletMatrix:
             ones, below = self.bits(plane), ids
             zeros = self.length - np.count_nonzero(ones)
             ids = np.empty_like(below)
-            if zeros:
-                np.place(ids, ~ones, below[:zeros])
-            if zeros < self.length:
-                np.place(ids, ones, below[zeros:] | ids.dtype.type(1 << len(self.planes) - 1 - plane))
+            ids[np.flatnonzero(~ones)] = below[:zeros]
+            ids[np.flatnonzero(ones)] = below[zeros:] | ids.dtype.type(1 << len(self.planes) - 1 - plane)
         return ids
 
 
