@@ -55,10 +55,11 @@ def test_only_fixed_tables_are_broadcast_by_hint(spark):
 
 def test_reports_over_the_deduplicated_log_skip_the_dedup(spark, tmp_path):
     from frames import spark_rows
+    from viewbridge.operators.actions import deduplicated
     from viewbridge.plans import quality, sessions
     root = data_dir("sf0.01")
     log = read_table(spark, root, "t_useractionlog")
-    dedup = quality.write_deduplicated_log(log, str(tmp_path / "lake"))
+    dedup = deduplicated(quality.write_deduplicated_log(log, str(tmp_path / "lake")))
     pairs = [
         (activity.action_type_daily_counts(log), activity.action_type_daily_counts(dedup)),
         (sessions.session_summary(log), sessions.session_summary(dedup)),

@@ -74,6 +74,17 @@ def earliest_copy(log: DataFrame, key: str = "action_id") -> DataFrame:
 BASE_COLUMNS = ("action_id", "logged_at", "action_ts", "action_type")
 
 
+ONE_ROW = "_one_row_per_action"
+
+
+def deduplicated(log: DataFrame) -> DataFrame:
+    """Declare that a log already holds one row per action (as :func:`dedup_with_copies` gives it).
+
+    Every report then skips its own dedup shuffle.
+    """
+    return log.withColumn(ONE_ROW, F.lit(True))
+
+
 def canonical_actions(log: DataFrame, *needed: str) -> DataFrame:
     """One row per action with ``event_ts``, ``event_date`` and ``action_kind`` added.
 
@@ -84,16 +95,14 @@ def canonical_actions(log: DataFrame, *needed: str) -> DataFrame:
     the same instant are broken on those columns. Without ``needed`` every
     column is kept.
 
-    A log that already holds one row per action (the output of
-    :func:`dedup_with_copies`, recognized by its ``copies`` column) is taken
-    as is, so a pipeline can deduplicate once and run every report on that.
+    A log passed through :func:`deduplicated` is not deduplicated again.
     """
+    known = ONE_ROW in log.columns
+    log = log.drop(ONE_ROW)
     if needed:
         keep = list(BASE_COLUMNS) + [c for c in needed if c not in BASE_COLUMNS]
-        log = log.select(*keep, *(["copies"] if "copies" in log.columns else []))
-    # The deduplicated log (one row per action, with its ``copies`` count)
-    # needs no second pass: reports over it skip the dedup shuffle.
-    first = log.drop("copies") if "copies" in log.columns else earliest_copy(log)
+        log = log.select(*keep)
+    first = log if known else earliest_copy(log)
     return (first
             .withColumn("event_ts", event_time())
             .withColumn("event_date", F.to_date("event_ts"))

@@ -21,7 +21,7 @@ def _cut(df: DataFrame) -> DataFrame:
 
 
 def ancestor_pairs(nodes: DataFrame, links: DataFrame, include_self: bool = True,
-                   keep_cycles: bool = False, max_rounds: int = 64) -> DataFrame:
+                   keep_cycles: bool = False) -> DataFrame:
     """All (node, ancestor, depth) pairs reachable over ``links`` (node -> parent).
 
     ``depth`` is the length of the shortest way. Path doubling: each round
@@ -39,7 +39,7 @@ def ancestor_pairs(nodes: DataFrame, links: DataFrame, include_self: bool = True
     pairs = _cut(links.select("node", F.col("parent").alias("ancestor"), F.lit(1).alias("depth"))
                  .groupBy("node", "ancestor").agg(F.min("depth").alias("depth")))
     known = pairs.count()
-    for _ in range(max_rounds):
+    while True:
         left = pairs.select("node", F.col("ancestor").alias("via"), F.col("depth").alias("d1"))
         right = pairs.select(F.col("node").alias("via"), "ancestor", F.col("depth").alias("d2"))
         longer = left.join(right, "via").select("node", "ancestor",
@@ -59,7 +59,7 @@ def ancestor_pairs(nodes: DataFrame, links: DataFrame, include_self: bool = True
     return found
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
     ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst``
@@ -72,9 +72,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     e = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     e = _cut(e)
     labels = _cut(nodes.select("node", F.col("node").alias("label")).distinct())
-    rounds = 0
-    while rounds < max_rounds:
-        rounds += 1
+    while True:
         offers = (e.join(labels.withColumnRenamed("node", "dst"), "dst")
                   .select(F.col("src").alias("node"), "label"))
         best = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))

@@ -292,26 +292,13 @@ def workday_holiday_activity_job(spark: SparkSession, root: str) -> DataFrame:
     return workday_holiday_activity(log_table(spark, root), table(spark, root, "dict_calendar"))
 
 
-def approx_daily_distinct_users(log: DataFrame, rsd: float = 0.01,
-                                exact_below: int = 1000) -> DataFrame:
-    """Distinct users per day, estimated with HyperLogLog++ where that is cheaper.
-
-    Every day is sketched first (``rsd`` relative standard deviation). A
-    sketch of a small day can be off by a whole user through one hash
-    collision, which is a large relative error, so days estimated below
-    ``exact_below`` users are counted exactly; those days are small by
-    definition, so the exact pass stays cheap. Larger days keep the sketch,
-    whose error stays within a few ``rsd``.
-    """
-    acts = canonical_actions(log, "user_id").filter(F.col("user_id").isNotNull()).select(
-        F.col("event_date").alias("cal_date"), "user_id")
-    sketched = acts.groupBy("cal_date").agg(
-        F.approx_count_distinct("user_id", rsd).alias("_sketch"))
-    small_days = sketched.filter(F.col("_sketch") < exact_below).select("cal_date")
-    exact = (acts.join(small_days, "cal_date", "left_semi")
-             .groupBy("cal_date").agg(F.countDistinct("user_id").alias("_exact")))
-    return (sketched.join(exact, "cal_date", "left")
-            .select("cal_date", F.coalesce("_exact", "_sketch").cast("double").alias("approx_users")))
+def approx_daily_distinct_users(log: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Distinct users per day, estimated with one HyperLogLog sketch of 2**lg_k registers a day."""
+    acts = canonical_actions(log, "user_id").filter(F.col("user_id").isNotNull())
+    sketch = F.hll_sketch_agg("user_id", F.lit(lg_k))
+    return (acts.groupBy(F.col("event_date").alias("cal_date"))
+            .agg(F.hll_sketch_estimate(sketch).cast("double").alias("approx_users")))
+
 
 def approx_daily_distinct_users_job(spark: SparkSession, root: str) -> DataFrame:
     return approx_daily_distinct_users(log_table(spark, root))

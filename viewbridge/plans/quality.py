@@ -144,17 +144,17 @@ def write_validated(log: DataFrame, root: str, name: str = "t_useractionlog_chec
     flagged = action_log_validation(log)
     path = publish_table(flagged, root, name, partition_by=["valid"])
     back = log.sparkSession.read.parquet(path)
-    return back.select("action_id", "logged_at", "valid", "reason")
+    return back.select("action_id", "logged_at", F.col("valid").cast("boolean").alias("valid"), "reason")
 
 
 def clean_rows(spark: SparkSession, root: str, name: str = "t_useractionlog_checked") -> DataFrame:
     """The valid rows of the latest checked log."""
-    return read_published(spark, root, name).filter(F.col("valid")).drop("valid", "reason")
+    return read_published(spark, root, name).filter(F.col("valid").cast("boolean")).drop("valid", "reason")
 
 
 def quarantined_rows(spark: SparkSession, root: str, name: str = "t_useractionlog_checked") -> DataFrame:
     """The rows that failed a rule, with the reason."""
-    return read_published(spark, root, name).filter(~F.col("valid")).drop("valid")
+    return read_published(spark, root, name).filter(~F.col("valid").cast("boolean")).drop("valid")
 
 
 def action_log_dedup(log: DataFrame) -> DataFrame:

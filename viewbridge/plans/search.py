@@ -17,9 +17,21 @@ from viewbridge.plans.common import log_table
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
+END = "~end~"
+
+
 def parsed_detail(col="detail") -> Column:
+    """The JSON value as a VARIANT; null unless the text is one JSON value and nothing else.
+
+    The parser stops after the first value, so the text is read as the first
+    of exactly two members of an array. Repeated keys are valid JSON; they
+    are accepted in sessions that set ``spark.sql.variant.allowDuplicateKeys``.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.try_parse_json(c)
+    pair = F.try_parse_json(F.concat(F.lit("["), c, F.lit(f',"{END}"]')))
+    alone = ((F.schema_of_variant(F.variant_get(pair, "$[1]", "variant")) == "STRING")
+             & (F.try_variant_get(pair, "$[1]", "string") == END) & F.variant_get(pair, "$[2]", "variant").isNull())
+    return F.when(alone, F.variant_get(pair, "$[0]", "variant"))
 
 
 def is_json_object(v: Column) -> Column:

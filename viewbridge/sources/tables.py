@@ -123,7 +123,7 @@ def publish_partitions(df: DataFrame, root: str, name: str, column: str,
     version = f"v-{uuid.uuid4().hex}"
     path = f"{table_dir(root, name)}/{version}"
     (df.withColumn("_part", F.col(column).cast("string"))
-     .repartition("_part").write.mode("errorifexists").partitionBy("_part").parquet(path))
+     .hint("rebalance", "_part").write.mode("errorifexists").partitionBy("_part").parquet(path))
     record = current_version(spark, root, name) or {"parts": {}, "schema": df.schema.json()}
     for value in replaces:
         record["parts"].pop(str(value), None)

@@ -58,7 +58,7 @@ class WindowCountJob:
                            .cast("timestamp_ntz").alias("window_start"),
                            normalized_code("action_type").alias("action_type"))
                .agg(F.count(F.lit(1)).alias("actions")))
-        inc.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/counts/batch_id={batch_id}")
+        inc.hint("rebalance").write.mode("overwrite").parquet(f"{self.root}/counts/batch_id={batch_id}")
 
     def result(self, spark: SparkSession) -> DataFrame:
         inc = spark.read.parquet(f"{self.root}/counts")

@@ -71,7 +71,7 @@ class ActionLedger:
                 fresh = fresh.join(recent.select("action_id"), "action_id", "left_anti")
             (fresh.withColumn(LEDGER_DATE, F.to_date("logged_at"))
              .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-             .repartition(LEDGER_DATE)  # one file per received date and batch
+             .hint("rebalance", LEDGER_DATE)  # few files per received date; a large date is split
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(LEDGER_DATE, "batch_id").parquet(self.path))
         finally:
@@ -79,6 +79,8 @@ class ActionLedger:
         if not read_back:
             return None
         written = self.read_dates(spark, lo.date(), hi.date())
+        if written is None:  # only redeliveries, on dates that have no new action
+            return first.limit(0)
         return written.filter(F.col("batch_id") == batch_id).drop(LEDGER_DATE, "batch_id")
 
     def read(self, spark: SparkSession) -> DataFrame:
