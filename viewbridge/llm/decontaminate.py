@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewbridge.llm.rows import same_document, versioned
+from viewbridge.llm.rows import join_documents, versioned
 from viewbridge.sources.lake import read_table
 
 MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5))
@@ -154,7 +154,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, slice_chars: int = SL
 def drop_leaked_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Keep the documents that hold no benchmark item, with all their columns; see ``benchmark_leaks``."""
     rows, leaked = versioned(docs), benchmark_leaks(docs, benchmark).select("doc_id", "version").distinct()
-    return rows.join(leaked, same_document(rows, leaked), "left_anti").select("row.*")
+    return join_documents(rows, leaked, "left_anti").select("row.*")
 
 
 def benchmark_leaks_job(spark: SparkSession, root: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from viewbridge.llm.rows import same_document, versioned
+from viewbridge.llm.rows import join_documents, versioned
 from viewbridge.session import checkpoint_root
 from viewbridge.sources.lake import read_table
 
@@ -134,8 +134,7 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool =
     also when it loses all its lines (its text is then empty); null stays null.
     """
     bitmaps = line_keep_bitmaps(docs, min_docs, keep_first)
-    rows = versioned(docs)
-    return (rows.join(bitmaps, same_document(rows, bitmaps), "left")
+    return (join_documents(versioned(docs), bitmaps, "left")
             .select("row", F.coalesce("n_dropped", F.lit(0)).alias("n_dropped"),
                     F.when(F.col("keep").isNull(), F.col("row.text"))
                     .otherwise(kept_lines(F.when(F.col("keep").isNotNull(), F.col("row.text")), "keep"))

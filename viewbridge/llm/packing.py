@@ -117,8 +117,18 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             .select(*[c for c in ranked.columns if c != "place"], "place.sequence_id", "place.offset"))
 
 
+def packing_plan(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
+    """Where each piece of each document goes: the index from which a loader cuts its sequences.
+
+    Returns doc_id, piece, start, length, ids_crc32 (a checksum of the
+    piece's ids), sequence_id and offset. The ids themselves do not travel.
+    """
+    pieces = document_pieces(docs, tokenizer_path, capacity)
+    light = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return pack_pieces(light, capacity)
+
+
 def packed_documents_job(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into 2,048-token sequences; return each piece's place and a checksum of its ids."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
-    pieces = document_pieces(read_table(spark, root, "documents"), path)
-    return pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    return packing_plan(read_table(spark, root, "documents"), path)

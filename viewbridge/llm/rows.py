@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,6 +16,8 @@ def versioned(docs: DataFrame) -> DataFrame:
                        F.xxhash64("text").alias("version"))
 
 
-def same_document(left: DataFrame, right: DataFrame) -> Column:
-    """Join condition on doc_id (null equals null) and version."""
-    return (left["version"] == right["version"]) & left["doc_id"].eqNullSafe(right["doc_id"])
+def join_documents(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+    """Join on doc_id (null equals null) and version; the right side's two columns get names of their own."""
+    right = right.withColumnsRenamed({"doc_id": "other_doc_id", "version": "other_version"})
+    return left.join(right, (F.col("version") == F.col("other_version"))
+                     & F.col("doc_id").eqNullSafe(F.col("other_doc_id")), how)

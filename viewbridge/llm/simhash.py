@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewbridge.llm.rows import same_document, versioned
+from viewbridge.llm.rows import join_documents, versioned
 from viewbridge.operators.graph import connected_components
 from viewbridge.session import checkpoint_root
 from viewbridge.sources.lake import read_table
@@ -155,7 +155,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     """Keep one document of each group, with all its columns; see ``near_duplicate_groups``."""
     rows = versioned(docs)
     kept = near_duplicate_groups(docs, shingle_words, max_bits).filter("stays").select("doc_id", "version").distinct()
-    return (rows.join(kept, same_document(rows, kept), "left_semi")
+    return (join_documents(rows, kept, "left_semi")
             .dropDuplicates(["doc_id", "version"]).select("row.*"))
 
 
