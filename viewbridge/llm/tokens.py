@@ -19,7 +19,7 @@ PIECE_BREAK = re.compile(r" (?=\S)")
 #: One Latin word, perhaps with a comma or full stop: always one or two pre-tokens.
 LATIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
 #: Pieces that a worker remembers before it starts afresh (about 200 bytes each).
-MEMO_PIECES = 800_000
+MEMO_PIECES = 700_000
 
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 #: The byte-level alphabet: bytes without a printable character stand from code point 256 on.

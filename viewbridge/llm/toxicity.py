@@ -51,7 +51,7 @@ SAMPLE_PER_LABEL = 1500
 ROUNDS, EPOCHS, CALIBRATION_STEPS = 5, 600, 4000
 THRESHOLD = 0.3
 #: Words that a worker remembers before it starts afresh.
-MEMO_WORDS = 1_000_000
+MEMO_WORDS = 500_000
 #: Texts whose new words are learned together.
 STEP_TEXTS = 100
 #: Words whose kernels are computed in one step.
@@ -182,11 +182,12 @@ def pick_landmarks(evidence: dict[str, float]) -> list[str]:
     """The words that speak most for a toxic text, none too like another."""
     ranked = sorted((w for w in evidence if len(w) >= MIN_LANDMARK_CHARS), key=lambda w: (-evidence[w], w))
     ranked = [w for w in ranked if evidence[w] >= min(MIN_EVIDENCE, evidence[ranked[0]])][:40 * LANDMARKS]
-    alike, chosen = Landmarks(ranked).similarity(ranked) if ranked else None, []
-    for i in range(len(ranked)):
-        if len(chosen) < LANDMARKS and all(alike[i, j] < APART for j in chosen):
-            chosen.append(i)
-    return [ranked[i] for i in chosen]
+    chosen = []
+    while ranked and len(chosen) < LANDMARKS:
+        chosen.append(ranked[0])
+        alike = Landmarks(ranked[:1]).similarity(ranked)[:, 0]
+        ranked = [word for word, value in zip(ranked[1:], alike[1:]) if value < APART]
+    return chosen
 
 
 def fit_margin(features: np.ndarray, sign: np.ndarray) -> np.ndarray:
