@@ -92,31 +92,30 @@ def best_branches(messages: DataFrame, per_thread: int = 1) -> DataFrame:
     checkpoint_root(messages.sparkSession)
     messages = messages.checkpoint()
     ids = messages.select(F.col("message_id").alias("parent_id"), F.lit(True).alias("found"))
-    # up: the ancestor reached so far; total and depth: what lies between, this message included
+    # up: the ancestor reached so far; total, depth and root: what lies below it, this message included
     known = (messages.join(ids, "parent_id", "left")
              .select("message_id", F.when(F.col("found"), F.col("parent_id")).alias("up"),
-                     F.coalesce("score", F.lit(0.0)).alias("total"), F.lit(0).alias("depth"),
-                     F.col("message_id").alias("root")))
-    known = known.withColumn("depth", F.when(F.col("up").isNull(), 0).otherwise(1)).checkpoint()
-    steps, open_before = [known.select("message_id", "up")], None
-    while (still_open := known.filter("up IS NOT NULL").count()) and still_open != open_before:
-        above = known.select(F.col("message_id").alias("up"), F.col("up").alias("next"),
-                             F.col("total").alias("more"), F.col("depth").alias("farther"), F.col("root").alias("top"))
-        known = (known.join(above, "up", "left")
-                 .select("message_id", F.col("next").alias("up"),
-                         (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
-                         (F.col("depth") + F.coalesce("farther", F.lit(0))).alias("depth"),
-                         F.coalesce("top", "root").alias("root")).checkpoint())
-        steps.append(known.select("message_id", "up"))
-        open_before = still_open
-    rooted = known.filter("up IS NULL")
+                     F.coalesce("score", F.lit(0.0)).alias("total"), F.when(F.col("found"), 1).otherwise(0).alias("depth"),
+                     F.col("message_id").alias("root"))).checkpoint()
+    rooted, climbing = known.filter("up IS NULL"), known.filter("up IS NOT NULL")
+    steps, before, now = [], None, climbing.count()
+    while now and now != before:  # only circles are left once a round takes no message to its root
+        steps.append(climbing.select("message_id", "up"))
+        above = rooted.unionByName(climbing).select(
+            F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("total").alias("more"),
+            F.col("depth").alias("farther"), F.col("root").alias("top"))
+        known = (climbing.join(above, "up")
+                 .select("message_id", F.col("next").alias("up"), (F.col("total") + F.col("more")).alias("total"),
+                         (F.col("depth") + F.col("farther")).alias("depth"), F.col("top").alias("root")).checkpoint())
+        rooted, climbing = rooted.unionByName(known.filter("up IS NULL")), known.filter("up IS NOT NULL")
+        before, now = now, climbing.count()
     parents = messages.select(F.col("parent_id").alias("message_id")).filter("message_id IS NOT NULL").distinct()
     order = Window.partitionBy("root").orderBy(F.desc("total"), "message_id")
     path = (rooted.join(parents, "message_id", "left_anti").withColumn("rank", F.row_number().over(order))
             .filter(F.col("rank") <= per_thread)
             .select("message_id", F.col("message_id").alias("leaf_id"), "rank"))
     for step in steps:  # 1, 2, 4, ... messages up: together they reach every message on the branch
-        up = path.join(step.filter("up IS NOT NULL"), "message_id").select(F.col("up").alias("message_id"), "leaf_id", "rank")
+        up = path.join(step, "message_id").select(F.col("up").alias("message_id"), "leaf_id", "rank")
         path = path.unionByName(up).checkpoint()
     return messages.join(path, "message_id").join(rooted.select("message_id", "depth"), "message_id")
 
