@@ -106,3 +106,20 @@ def test_profile_dimension_matches_python(spark):
         assert row.post_name == post_name.get(code)
         assert list(row.role_codes) == roles.get(r.user_id, [])
         assert list(row.providers) == prov.get(r.user_id, [])
+
+
+def test_person_master_takes_the_best_known_values(spark, tmp_path):
+    from viewbridge.plans.identity import write_person_master_records
+
+    # These people and their contact data are made up for the test.
+    users = spark.sql("""SELECT * FROM VALUES
+        (1L, 'PL1', '13800000001', NULL, 'Old', 7L, 1, TIMESTAMP_NTZ'2020-01-01', TIMESTAMP_NTZ'2025-01-01'),
+        (2L, ' pl1 ', NULL, 'a@x.org', NULL, NULL, 0, TIMESTAMP_NTZ'2020-01-01', NULL),
+        (3L, 'PL3', NULL, 'A@x.org ', 'New', 8L, 0, TIMESTAMP_NTZ'2020-01-01', TIMESTAMP_NTZ'2021-01-01'),
+        (4L, NULL, NULL, NULL, NULL, NULL, 1, TIMESTAMP_NTZ'2020-01-01', NULL)
+        AS t(user_id, PLID, mobile, email, real_name, org_id, is_deleted, created_at, updated_at)""")
+    accounts = spark.createDataFrame([(4, "qq", "made-up-1")], "user_id long, provider string, open_id string")
+    users.write.parquet(f"{tmp_path}/users")
+    found = write_person_master_records(spark.read.parquet(f"{tmp_path}/users"), accounts, str(tmp_path)).orderBy("person_id").collect()
+    assert [tuple(r) for r in found] == [(1, [1, 2, 3], "New", "13800000001", "A@x.org ", 8, 0),
+                                         (4, [4], None, None, None, None, 1)]
