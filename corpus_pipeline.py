@@ -38,9 +38,9 @@ def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Plan 2,048-token sequences of all documents: one row per piece, with its place and a checksum of its ids."""
+    """Put the tokens of all documents into 2,048-token sequences: one row per piece, with its ids and place."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], packing.WORD_TOKENIZER)
-    return packing.packing_plan(docs, tokenizer)
+    return packing.pack_documents(docs, tokenizer)
 
 
 STAGES = [

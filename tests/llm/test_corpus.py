@@ -12,6 +12,7 @@ from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from viewbridge.llm import (
     chat_format, decontaminate, language_id, line_dedup, packing, secret_scan, simhash, token_store, toxicity, tokens,
     vector_search)
@@ -127,6 +128,24 @@ def test_packing_is_gapless_and_tight(spark, odd_docs):
     assert long == tokens.as_bytes(ids + [0])
 
 
+def test_pipeline_delivers_the_tokens_of_every_document(spark, odd_docs):
+    rows = corpus_pipeline.packed_sequences(spark, odd_docs, "").collect()
+    encode = tokens.text_encoder(tokenizer_path(packing.WORD_TOKENIZER))
+    wanted = Counter()
+    for doc in odd_docs.collect():
+        ids = encode(doc.text) + bytes(4)
+        step = 4 * packing.CAPACITY
+        wanted.update((doc.doc_id, at // step, ids[at:at + step]) for at in range(0, len(ids), step))
+    assert Counter((r.doc_id, r.piece, bytes(r.ids)) for r in rows) == wanted
+    sequences = {}
+    for row in rows:
+        sequences.setdefault(row.sequence_id, []).append((row.offset, len(row.ids) // 4))
+    for places in sequences.values():
+        places.sort()
+        assert [at for at, _ in places] == [sum(n for _, n in places[:i]) for i in range(len(places))]
+        assert sum(n for _, n in places) <= packing.CAPACITY
+
+
 def test_best_fit_fills_gaps_by_rank():
     rounds, sequences = packing.best_fit_rounds({6: 3, 4: 2, 2: 3, 10: 1}, 10)
     assert sequences == 5 and len(rounds) >= 4

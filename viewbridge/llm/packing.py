@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewbridge.llm.tokens import text_encoder
-from viewbridge.session import checkpoint_root
+from viewbridge.session import checkpoint_root, work_dir
 from viewbridge.sources.lake import read_table
 
 CAPACITY = 2048
@@ -117,6 +117,20 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             .select(*[c for c in ranked.columns if c != "place"], "place.sequence_id", "place.offset"))
 
 
+def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
+    """The pieces of all documents (see ``document_pieces``) with their ids, sequence_id and offset.
+
+    The ids are stored once and move once, when they join their places; the
+    sorting and ranking in between is done without them.
+    """
+    spark, folder = docs.sparkSession, work_dir(docs.sparkSession, "pieces")
+    (document_pieces(docs, tokenizer_path, capacity).withColumn("row_id", F.monotonically_increasing_id())
+     .write.option("compression", "zstd").parquet(folder))
+    places = pack_pieces(spark.read.parquet(folder).select("row_id", "doc_id", "piece", "length"), capacity)
+    return (spark.read.parquet(folder).join(places.select("row_id", "sequence_id", "offset"), "row_id")
+            .drop("row_id"))
+
+
 def packing_plan(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
     """Where each piece of each document goes: the index from which a loader cuts its sequences.
 
