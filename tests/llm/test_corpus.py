@@ -73,6 +73,15 @@ def test_shared_lines_go(spark, keep_first):
     assert got == want
 
 
+@pytest.mark.parametrize("first_id", [0, None])
+def test_shared_lines_stay_in_a_repeated_first_document(spark, first_id):
+    text = "\n".join(f"shared line {k}" for k in range(60))  # many lines: most are not at the edge of a partition
+    docs = spark.createDataFrame([(first_id, text)] * 2 + [(i, text + f"\nown {i}") for i in range(1, 12)],
+                                 "doc_id long, text string")
+    got = sorted(r.kept for r in line_dedup.drop_repeated_lines(docs, 10).collect())
+    assert got == sorted([text] * 2 + [f"own {i}" for i in range(1, 12)])
+
+
 def test_all_operators_take_odd_and_empty_tables(spark, odd_docs):
     for docs in (odd_docs, odd_docs.limit(0)):
         n = docs.count()

@@ -46,7 +46,10 @@ def line_occurrences(docs: DataFrame) -> DataFrame:
 
 
 def repeated_in_partition(columns: list[np.ndarray], min_docs: int, keep_first: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Which sorted occurrences (high, low, doc_id, ...) to drop, and how many documents each open run has.
+    """Which sorted occurrences (columns as in OCCURRENCE) to drop, and how many documents each open run has.
+
+    With ``keep_first`` the first occurrence stays in every row that repeats
+    its document, as such rows cannot be told apart.
 
     The first and the last run may go on in other partitions. Their rows are
     left open: the first row of such a run holds the number of its documents,
@@ -60,7 +63,7 @@ def repeated_in_partition(columns: list[np.ndarray], min_docs: int, keep_first:
     run = np.cumsum(new_line) - 1
     drop = docs[run] >= min_docs
     if keep_first:
-        drop &= ~new_line
+        drop &= np.any([column != column[starts][run] for column in columns[2:]], axis=0)
     still_open = (run == 0) | (run == run[-1])
     return drop & ~still_open, np.where(still_open, np.where(new_line, docs[run], 0), -1)
 
