@@ -5,6 +5,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -207,6 +208,17 @@ def test_leaks_are_found_with_replaced_words(spark):
     assert sorted(r.doc_id for r in decontaminate.drop_leaked_documents(docs, benchmark).collect()) == [3, 4]
 
 
+@pytest.mark.parametrize("n_words", range(decontaminate.MIN_ITEM_WORDS, decontaminate.STRETCH_WORDS + 1))
+def test_leaks_are_found_wherever_words_are_replaced(n_words):
+    item = [f"word{i}" for i in range(n_words)]
+    index = decontaminate.SeedIndex([(7, " ".join(item)), (8, prose("longer", 30))])
+    for replaced in range(n_words // 5 + 2):
+        for places in combinations(range(n_words), replaced):
+            text = " ".join(["before", *("other" if i in places else word for i, word in enumerate(item)), "after"])
+            leaked = n_words - replaced >= decontaminate.MIN_SAME * n_words
+            assert index.leaks(text) == ({0: (1, n_words, n_words - replaced)} if leaked else {})
+
+
 def test_language_model_tells_languages_apart():
     rng = random.Random(2)
     parts = {"xa": ["tion", "ing", "the", "er"], "xb": ["ung", "sch", "ein", "ich"]}

@@ -5,7 +5,8 @@ Fixed masks pick some of the words in a short window and skip the others
 words have the same hash are lined up, and the words around the hit are
 compared one by one. A passage counts as leaked if, in some stretch of 15
 words (or in a shorter item as a whole), at least 80 % are the same. Any such
-stretch of 15 words holds a window that one of the two masks matches.
+stretch of 15 words holds a window that one of two masks matches; items of 6
+to 14 words have two masks of their own, which pick fewer words.
 
 Benchmarks are small beside the corpus, so their hashes travel to the
 documents: in slices of bounded size, one pass over the documents each.
@@ -26,6 +27,8 @@ from viewbridge.llm.rows import join_documents, versioned
 from viewbridge.sources.lake import read_table
 
 MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5))
+#: For items that are shorter than a stretch.
+SHORT_MASKS = ((0, 1, 2, 3), (0, 1, 4, 5))
 STRETCH_WORDS = 15
 MIN_SAME = 0.8
 #: Items with fewer words say too little to be a leak.
@@ -75,9 +78,13 @@ class SeedIndex:
         self.ids = [item_id for item_id, _ in items]
         self.words = [hashed_words(text) for _, text in items]
         self.seeds = []
-        for mask in MASKS:
-            hashes = [seed_hashes(words, mask) for words in self.words]
-            item = np.repeat(np.arange(len(items)), [len(h) for h in hashes])
+        short = np.array([len(words) < STRETCH_WORDS for words in self.words], bool)
+        for mask, members in [(mask, np.flatnonzero(short == (masks is SHORT_MASKS)))
+                              for masks in (MASKS, SHORT_MASKS) for mask in masks]:
+            if not len(members):
+                continue
+            hashes = [seed_hashes(self.words[i], mask) for i in members]
+            item = np.repeat(members, [len(h) for h in hashes])
             place = np.concatenate([np.arange(len(h)) for h in hashes])
             values = np.concatenate(hashes)
             order = np.argsort(values, kind="stable")
