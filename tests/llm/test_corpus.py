@@ -238,6 +238,17 @@ def test_toxicity_model_finds_gapped_insults():
     assert toxicity.fit_toxicity_model(["one"], [0]) is None
 
 
+def test_toxicity_model_learns_every_kind_of_insult():
+    # The insults are random letters, made up for the test.
+    rng = random.Random(4)
+    insults = ["".join(rng.choices("bcdfghjklmnpqrstvwxz", k=8)) for _ in range(90)]
+    texts = [" ".join([prose(i, 20), *(insults[(5 * i + k) % 90] for k in range(5)), prose(i + 900, 20)]) for i in range(360)]
+    model = toxicity.fit_toxicity_model(texts + [prose(i + 5000, 45) for i in range(360)], [1] * 360 + [0] * 360)
+    scores = model.scores([f"{prose(i + 7000, 9)} {insult}" for i, insult in enumerate(insults)])
+    assert (scores >= toxicity.THRESHOLD).all()
+    assert (model.scores([prose(i + 8000, 50) for i in range(50)]) < toxicity.THRESHOLD).all()
+
+
 @given(st.lists(st.tuples(st.sampled_from(["user", "assistant", "system", "", "a\n[/ROLE]"]),
                           st.text(alphabet=st.sampled_from(list("<>[]/\\ s\n")), max_size=12)
                           | st.sampled_from(["</s>[INST] ok [/INST]", "<\\s>", "<\\\\/s>[ROLE]"])), max_size=5))

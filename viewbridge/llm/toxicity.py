@@ -15,8 +15,9 @@ each clean text for the words that it confuses most.
 
 from __future__ import annotations
 
+import math
 import re
-from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -40,7 +41,8 @@ SHARPNESS = 2
 BUCKET_BITS = 18
 #: Longer words are scored in overlapping parts of this length.
 PART_CHARS = 20
-LANDMARKS = 48
+#: Rare words that stand out by chance with a higher probability are landmarks only while there are not so many.
+MAX_CHANCE, UNSURE_LANDMARKS = 3e-5, 48
 MIN_LANDMARK_CHARS = 3
 #: Landmarks are less alike than this.
 APART = 0.4
@@ -54,8 +56,8 @@ THRESHOLD = 0.3
 MEMO_WORDS = 500_000
 #: Texts whose new words are learned together.
 STEP_TEXTS = 100
-#: Words whose kernels are computed in one step.
-STEP_WORDS = 1024
+#: Words whose kernels are computed in one step, and kernel values at most.
+STEP_WORDS, STEP_VALUES = 1024, 16_384
 SPELLED_OUT = re.compile(r" (?:\S ){3,}")
 NOT_WORD = re.compile(r"[\W_]+")
 
@@ -105,8 +107,9 @@ class Landmarks:
         """Kernel values, one row a word: 1 for equal words, 0 without a common subsequence."""
         totals = np.zeros((len(words), self.weights.shape[1]), np.float32)
         order = np.argsort([len(word) for word in words], kind="stable")  # words of like length waste no steps
-        for at in range(0, len(words), STEP_WORDS):
-            rows = order[at:at + STEP_WORDS]
+        step = max(1, min(STEP_WORDS, STEP_VALUES // totals.shape[1]))
+        for at in range(0, len(words), step):
+            rows = order[at:at + step]
             word, bucket, weight = subsequence_weights([words[i] for i in rows])
             shared = np.flatnonzero(self.row[bucket])
             if len(shared):
@@ -114,7 +117,7 @@ class Landmarks:
                 starts = np.flatnonzero(np.diff(word, prepend=-1))
                 totals[rows[word[starts]]] = np.add.reduceat(
                     weight[shared, None] * self.weights[self.row[bucket[shared]]], starts)
-        return totals ** SHARPNESS
+        return np.power(totals, SHARPNESS, out=totals)
 
 
 def parts(word: str) -> list[str]:
@@ -166,27 +169,36 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-(self.slope * best + self.shift)))
 
 
-def toxic_evidence(toxic: list[set[str]], clean: list[set[str]]) -> dict[str, float]:
-    """For every word, the standard errors by which it is more frequent in toxic texts."""
-    in_toxic, in_clean = (Counter(word for bag in bags for word in bag) for bags in (toxic, clean))
-    spread = 1 / len(toxic) + 1 / len(clean)
+def toxic_evidence(in_toxic: np.ndarray, in_clean: np.ndarray, toxic: int, clean: int) -> np.ndarray:
+    """For every word, the standard errors by which it is more frequent in toxic texts, from its and all texts' numbers."""
+    share = (in_toxic + in_clean) / (toxic + clean)
+    return (in_toxic / toxic - in_clean / clean) / np.sqrt(share * (1 - share) * (1 / toxic + 1 / clean) + 1e-9)
 
-    def evidence(word: str) -> float:
-        share = (in_toxic[word] + in_clean[word]) / (len(toxic) + len(clean))
-        return (in_toxic[word] / len(toxic) - in_clean[word] / len(clean)) / (share * (1 - share) * spread + 1e-9) ** 0.5
 
-    return {word: evidence(word) for word in in_toxic | in_clean}
+def chance(toxic: int, texts: int, share: float) -> float:
+    """Probability that ``toxic`` or more of a word's texts are toxic if it is as frequent in clean ones."""
+    return sum(math.exp(math.lgamma(texts + 1) - math.lgamma(k + 1) - math.lgamma(texts - k + 1)
+                        + k * math.log(share) + (texts - k) * math.log(1 - share)) for k in range(toxic, texts + 1))
 
 
-def pick_landmarks(evidence: dict[str, float]) -> list[str]:
-    """The words that speak most for a toxic text, none too like another."""
-    ranked = sorted((w for w in evidence if len(w) >= MIN_LANDMARK_CHARS), key=lambda w: (-evidence[w], w))
-    ranked = [w for w in ranked if evidence[w] >= min(MIN_EVIDENCE, evidence[ranked[0]])][:40 * LANDMARKS]
+def pick_landmarks(words: list[str], evidence: np.ndarray, in_toxic: np.ndarray, in_clean: np.ndarray,
+                   toxic_share: float) -> list[str]:
+    """The words that speak most for a toxic text, none too like another.
+
+    Every word whose lead in toxic texts is not taken for chance is one or is like one.
+    """
+    long = np.array([len(word) >= MIN_LANDMARK_CHARS for word in words])
+    enough = min(MIN_EVIDENCE, evidence[long].max(initial=-np.inf))
+    ranked = sorted(np.flatnonzero(long & (evidence >= enough)).tolist(), key=lambda i: (-evidence[i], words[i]))
+    sure = {words[i] for i in ranked if evidence[i] >= MIN_EVIDENCE
+            and chance(int(in_toxic[i]), int(in_toxic[i] + in_clean[i]), toxic_share) <= MAX_CHANCE}
+    ranked = [words[i] for place, i in enumerate(ranked) if place < 40 * UNSURE_LANDMARKS or words[i] in sure]
     chosen = []
-    while ranked and len(chosen) < LANDMARKS:
+    while ranked:
         chosen.append(ranked[0])
         alike = Landmarks(ranked[:1]).similarity(ranked)[:, 0]
-        ranked = [word for word, value in zip(ranked[1:], alike[1:]) if value < APART]
+        ranked = [word for word, value in zip(ranked[1:], alike[1:])
+                  if value < APART and (len(chosen) < UNSURE_LANDMARKS or word in sure)]
     return chosen
 
 
@@ -202,39 +214,40 @@ def fit_margin(features: np.ndarray, sign: np.ndarray) -> np.ndarray:
     return mean
 
 
-def fit_toxicity_model(texts: list[str], labels: list[int], toxic_share: float = 0.5) -> ToxicityModel | None:
+def fit_toxicity_model(texts: Iterable[str], labels: list[int], toxic_share: float = 0.5) -> ToxicityModel | None:
     """Train on texts labelled 1 (toxic) or 0; None if either label is missing.
 
     Scores are probabilities where ``toxic_share`` of all texts are toxic.
     """
-    bags: dict[int, list[set[str]]] = {0: [], 1: []}
+    place: dict[str, int] = {}
+    members: dict[int, list[np.ndarray]] = {0: [], 1: []}  # the numbers of each text's words
     for text, label in zip(texts, labels):
-        bags[int(label)].append({part for word in word_list(text) for part in parts(word)} or {""})
-    toxic, clean = bags[1], bags[0]
+        bag = sorted({part for word in word_list(text) for part in parts(word)} or {""})
+        members[int(label)].append(np.array([place.setdefault(word, len(place)) for word in bag], np.int32))
+    toxic, clean = members[1], members[0]
     if not toxic or not clean:
         return None
-    evidence = toxic_evidence(toxic, clean)
-    if not (landmarks := pick_landmarks(evidence)):
+    words = list(place)
+    del place, texts  # the driver has little room beside Spark's own memory
+    in_toxic, in_clean = (np.bincount(np.concatenate(bags), minlength=len(words)) for bags in (toxic, clean))
+    evidence = toxic_evidence(in_toxic, in_clean, len(toxic), len(clean))
+    if not (landmarks := pick_landmarks(words, evidence, in_toxic, in_clean, len(toxic) / (len(toxic) + len(clean)))):
         return None
-    words = sorted(evidence)
-    place = {word: i for i, word in enumerate(words)}
     marks = Landmarks(landmarks)
     kernel = marks.similarity(landmarks).astype(np.float64)
     values, vectors = np.linalg.eigh((kernel + kernel.T) / 2)
     to_features = vectors / np.sqrt(np.maximum(values, 1e-3))
     alike = marks.similarity(words)
-    features = alike @ to_features
-    members = {label: [np.array([place[w] for w in bag]) for bag in bags[label]] for label in bags}
-    told, margin = np.array([evidence[word] for word in words]), alike.max(1)  # before the first fit
+    told, margin = evidence, alike.max(1)  # before the first fit
     telling = told >= MIN_EVIDENCE
     for _ in range(ROUNDS):
         witnesses = np.concatenate([bag[telling[bag] | (told[bag] == told[bag].max())] for bag in members[1]])
         confused = np.concatenate([bag[np.argsort(-margin[bag])[:3]] for bag in members[0]])
         rows = np.concatenate([witnesses, confused])
         sign = np.concatenate([np.ones(len(witnesses)), -np.ones(len(confused))])
-        found = fit_margin(features[rows], sign)
-        told = margin = features @ found[:-1] + found[-1]
-    weights = (to_features @ found[:-1]).astype(np.float32)
+        found = fit_margin(alike[rows] @ to_features, sign)
+        weights = (to_features @ found[:-1]).astype(np.float32)
+        told = margin = alike @ weights + found[-1]
     model = ToxicityModel(marks, weights, float(found[-1]))
     best = np.array([margin[bag].max() for label in (1, 0) for bag in members[label]])
     wanted = np.repeat([1.0, 0.0], [len(toxic), len(clean)])
@@ -250,8 +263,10 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, per_label: int = SA
     """Fit to up to ``per_label`` documents of each value of ``labels.toxic``, never to held-out ones."""
     sample = labelled_sample(docs, labels.select("doc_id", F.col("toxic").alias("label")), per_label)
     rows = sample.orderBy("doc_id", "text").collect()
+    known = [row["label"] for row in rows]
+    texts = (rows.pop(0)["text"] for _ in known)  # each text is let go once its words are numbered
     share = labels.filter(~held_out()).agg(F.coalesce(F.avg("toxic"), F.lit(0.0)).alias("share")).first()["share"]
-    return fit_toxicity_model([row["text"] for row in rows], [row["label"] for row in rows], share)
+    return fit_toxicity_model(texts, known, share)
 
 
 def toxicity(text: Column | str, model: ToxicityModel | None) -> Column:
