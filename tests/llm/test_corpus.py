@@ -1,5 +1,6 @@
 """Every operator against a brute-force version or a round trip, on small rows built here."""
 
+import functools
 import os
 import random
 import re
@@ -17,6 +18,7 @@ import corpus_pipeline
 from viewbridge.llm import (
     chat_format, decontaminate, language_id, line_dedup, packing, secret_scan, simhash, token_store, toxicity, tokens,
     vector_search)
+from viewbridge.llm.sampling import held_out, labelled_sample
 from viewbridge.session import work_dir
 
 WORDS = "the of and river stone walks quiet morning letter under seven bright window carries garden slowly".split()
@@ -32,6 +34,9 @@ def tokenizer_path(name):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+whole_tokenizer = functools.cache(Tokenizer.from_file)
+
+
 @pytest.fixture(scope="module")
 def odd_docs(spark):
     rows = [(i, prose(i % 9, 40 + i), "v") for i in range(14)]
@@ -41,11 +46,12 @@ def odd_docs(spark):
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.text(alphabet=st.sampled_from(list("ab É'é1.,!\n\t  İßǆ漢")), max_size=40))
+@given(st.lists(st.sampled_from([*"ab É'é1.,!\n\t  İßǆ漢", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "<|"]),
+                max_size=40).map("".join))
 @pytest.mark.parametrize("name", [packing.WORD_TOKENIZER, token_store.BYTE_TOKENIZER])
 def test_pieces_encode_like_the_whole_text(name, text):
     encoder = tokens.text_encoder(tokenizer_path(name))
-    whole = encoder.first.tokenizer.encode(text, add_special_tokens=False).ids
+    whole = whole_tokenizer(tokenizer_path(name)).encode(text, add_special_tokens=False).ids
     assert encoder(text) == tokens.as_bytes(whole)
 
 
@@ -262,6 +268,39 @@ def test_conversations_can_be_read_back(turns):  # made-up turns, full of contro
 def test_best_branch_of_a_reply_tree(spark):
     rows = [("a", None, 0.0), ("b", "a", 1.0), ("c", "a", 5.0), ("d", "b", 9.0), ("e", "c", None), ("x", "y", 1.0), ("y", "x", 1.0),
             ("o", "gone", 1.0)]
-    found = chat_format.best_branches(spark.createDataFrame(rows, "message_id string, parent_id string, score double"), 2)
-    assert sorted((r.leaf_id, r["rank"], r.depth, r.message_id) for r in found.collect()) == [
+    rows = [(*row, "q", 7, "l", "user", "t", 5) for row in rows]  # columns named like those that the operator adds
+    names = "depth string, rank int, leaf_id string, role string, text string, conv_id long"
+    messages = spark.createDataFrame(rows, f"message_id string, parent_id string, score double, {names}")
+    assert sorted((r.leaf_id, r["rank"], len(r.loss)) for r in chat_format.format_threads(messages, 2).collect()) == [
+        ("d", 1, 0), ("e", 2, 0), ("o", 1, 0)]
+    found = chat_format.best_branches(messages, 2)
+    assert sorted((r.leaf_id, r["rank"], r.depth, r.message.message_id) for r in found.collect()) == [
         ("d", 1, 0, "a"), ("d", 1, 1, "b"), ("d", 1, 2, "d"), ("e", 2, 0, "a"), ("e", 2, 1, "c"), ("e", 2, 2, "e"), ("o", 1, 0, "o")]
+
+
+def test_numerals_are_no_letters():
+    model = language_id.LanguageModel(["en"], np.zeros((1 << language_id.BUCKET_BITS, 1)), np.zeros(1))
+    assert [model.predict(text)[0] for text in ("½ ² ① Ⅷ 12!", "_", None, "", "a½", "漢")] == ["und"] * 4 + ["en"] * 2
+
+
+def test_samples_are_those_with_the_smallest_hashes(spark):
+    """However many documents a label has; only a few of them are ranked."""
+    rows = [(i, "t", "many") for i in range(20_000)] + [(i, "t", "few") for i in range(20_000, 20_005)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label string")
+    got = {r.doc_id for r in labelled_sample(docs, docs.select("doc_id", "label"), 10).collect()}
+    hashes = docs.filter(~held_out()).select("label", "doc_id", F.xxhash64("doc_id").alias("hash")).collect()
+    want = {r.doc_id for label in ("many", "few") for r in sorted((r for r in hashes if r.label == label),
+                                                                 key=lambda r: r.hash)[:10]}
+    assert got == want
+
+
+def test_lines_repeat_across_batches(spark):
+    """Small Arrow batches part the runs of a line, and also a document that repeats it, without miscounting."""
+    docs = spark.createDataFrame([(i, "shared\n" * 5 + f"own {i}") for i in range(9)] + [(9, "other\n" * 30)],
+                                 "doc_id long, text string")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        dropped = {n: sum(r.n_dropped for r in line_dedup.drop_repeated_lines(docs, n, False).collect()) for n in (9, 10)}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert dropped == {9: 45, 10: 0}

@@ -83,14 +83,15 @@ def best_branches(messages: DataFrame, per_thread: int = 1) -> DataFrame:
     """The messages on the ``per_thread`` highest-scored branches of each reply tree.
 
     ``messages`` has message_id (unique), parent_id (null for the first
-    message of a tree) and score (null counts as 0). Returns all its columns,
-    with leaf_id (which names the branch), rank (from 1; ties go to the
+    message of a tree) and score (null counts as 0). Returns each message as
+    one column ``message`` with all its columns, with leaf_id (which names the branch), rank (from 1; ties go to the
     smaller leaf_id) and depth (from 0). A message whose parent is missing
     starts a tree of its own; messages in a circle of replies have no first
     message and are left out.
     """
     checkpoint_root(messages.sparkSession)
-    messages = messages.checkpoint()
+    messages = messages.select("message_id", "parent_id", "score",
+                               F.struct(*[F.col(f"`{c}`") for c in messages.columns]).alias("message")).checkpoint()
     ids = messages.select(F.col("message_id").alias("parent_id"), F.lit(True).alias("found"))
     # up: the ancestor reached so far; total, depth and root: what lies below it, this message included
     known = (messages.join(ids, "parent_id", "left")
@@ -117,7 +118,8 @@ def best_branches(messages: DataFrame, per_thread: int = 1) -> DataFrame:
     for step in steps:  # 1, 2, 4, ... messages up: together they reach every message on the branch
         up = path.join(step, "message_id").select(F.col("up").alias("message_id"), "leaf_id", "rank")
         path = path.unionByName(up).checkpoint()
-    return messages.join(path, "message_id").join(rooted.select("message_id", "depth"), "message_id")
+    return (messages.select("message_id", "message").join(path, "message_id")
+            .join(rooted.select("message_id", "depth"), "message_id").drop("message_id"))
 
 
 def conversation(turns: Column | str) -> Column:
@@ -157,8 +159,8 @@ def format_threads(messages: DataFrame, per_thread: int = 1) -> DataFrame:
 
     ``messages`` are those of ``best_branches`` with conv_id, role and text.
     """
-    turn = F.struct("depth", "role", "text")
-    return (best_branches(messages, per_thread).groupBy("conv_id", "leaf_id", "rank")
+    turn = F.struct("depth", "message.role", "message.text")
+    return (best_branches(messages, per_thread).groupBy("message.conv_id", "leaf_id", "rank")
             .agg(F.array_sort(F.collect_list(turn)).alias("turns"))
             .withColumn("found", conversation(F.transform("turns", lambda t: F.struct(t["role"], t["text"]))))
             .select("conv_id", "leaf_id", "rank", "found.text", "found.loss"))

@@ -33,8 +33,8 @@ STRETCH_WORDS = 15
 MIN_SAME = 0.8
 #: Items with fewer words say too little to be a leak.
 MIN_ITEM_WORDS = 6
-#: Characters of benchmark text per pass (about 30 bytes of hashes for each word go to the executors).
-SLICE_CHARS = 64_000_000
+#: Characters of benchmark text per pass. A word takes about 56 bytes of index in every worker: about 80 MB in all.
+SLICE_CHARS = 8_000_000
 #: Words that a worker remembers before it starts afresh.
 MEMO_WORDS = 500_000
 PUNCTUATION = b".,;:!?\"'()[]"
@@ -131,7 +131,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, slice_chars: int = SL
     nothing, and items under six words are never reported. Repeated items
     count once; repeated documents are each reported.
     """
-    items = (benchmark.select("item_id", "text").filter(F.size(F.split(F.trim("text"), r"\s+")) >= MIN_ITEM_WORDS)
+    items = (benchmark.select("item_id", "text").filter(F.regexp_count("text", F.lit(r"\S+")) >= MIN_ITEM_WORDS)
              .distinct())
     chars = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0)).alias("chars")).first()["chars"]
     slices = -(-chars // slice_chars)

@@ -10,7 +10,6 @@ should be rejected.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,7 +31,6 @@ ACCEPTED_PRECISION = 0.99
 #: Characters whose n-grams are looked up in one step.
 STEP_CHARS = 1 << 18
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def ngram_buckets(codes: np.ndarray) -> np.ndarray:
@@ -73,7 +71,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, probability and whether to accept it; ``und``, 0 and false for texts without letters."""
-        if not text or not LETTER.search(text) or not self.languages:
+        if not text or not any(map(str.isalpha, text)) or not self.languages:
             return UNDETERMINED, 0.0, False
         odds = self.probabilities(text)
         best = int(odds.argmax())

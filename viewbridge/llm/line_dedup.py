@@ -8,9 +8,9 @@ result is one compressed bitmap per document that says which lines to keep;
 text moves only when the bitmaps are applied.
 
 The ranges also part the documents of one hash, so a line that is in a third
-of all documents is spread over many tasks. Only the runs at the edges of a
-partition need their neighbours' counts; those are settled in a second, small
-step.
+of all documents is spread over many tasks. Each task streams its lines by,
+one batch in memory at a time. Only the runs at the edges of a batch need
+their neighbours' counts; those are settled in a second, small step.
 """
 
 from __future__ import annotations
@@ -45,19 +45,22 @@ def line_occurrences(docs: DataFrame) -> DataFrame:
                     "doc_id", "version", "position"))
 
 
-def repeated_in_partition(columns: list[np.ndarray], min_docs: int, keep_first: bool) -> tuple[np.ndarray, np.ndarray]:
+def repeated_in_batch(columns: list[np.ndarray], before: tuple | None, min_docs: int,
+                      keep_first: bool) -> tuple[np.ndarray, np.ndarray]:
     """Which sorted occurrences (columns as in OCCURRENCE) to drop, and how many documents each open run has.
 
     With ``keep_first`` the first occurrence stays in every row that repeats
     its document, as such rows cannot be told apart.
 
-    The first and the last run may go on in other partitions. Their rows are
+    The first and the last run may go on in other batches. Their rows are
     left open: the first row of such a run holds the number of its documents,
-    the others 0. All other rows hold -1 there.
+    the others 0. All other rows hold -1 there. ``before`` is the hash and
+    doc_id of the row before the batch, whose document is counted already.
     """
     high, low, doc_id = columns[:3]
     new_line = np.concatenate([[True], (high[1:] != high[:-1]) | (low[1:] != low[:-1])])
     new_doc = new_line | np.concatenate([[True], doc_id[1:] != doc_id[:-1]])
+    new_doc[0] = before != (high[0], low[0], doc_id[0])
     starts = np.flatnonzero(new_line)
     docs = np.add.reduceat(new_doc.astype(np.int64), starts)
     run = np.cumsum(new_line) - 1
@@ -81,12 +84,13 @@ def line_keep_bitmaps(docs: DataFrame, min_docs: int = 10, keep_first: bool = Tr
     checkpoint_root(docs.sparkSession)
 
     def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (batches := [b for b in batches if b.num_rows]):
-            return
-        table = pa.Table.from_batches(batches)
-        drop, open_docs = repeated_in_partition([c.to_numpy() for c in table.columns], min_docs, keep_first)
-        told = table.append_column("open_docs", pa.array(open_docs)).filter(pa.array(drop | (open_docs >= 0)))
-        yield from told.to_batches()
+        before = None
+        for batch in batches:
+            if batch.num_rows:
+                columns = [column.to_numpy() for column in batch.columns]
+                drop, open_docs = repeated_in_batch(columns, before, min_docs, keep_first)
+                before = tuple(column[-1] for column in columns[:3])
+                yield batch.append_column("open_docs", pa.array(open_docs)).filter(pa.array(drop | (open_docs >= 0)))
 
     found = (line_occurrences(docs).repartitionByRange(*OCCURRENCE[:3]).sortWithinPartitions(*OCCURRENCE)
              .mapInArrow(sweep, "high long, low long, doc_id long, version long, position int, open_docs long")

@@ -69,11 +69,16 @@ class PieceMemo(dict):
 
 
 class TextEncoder:
-    """Encodes texts with a tokenizer file; strings of special tokens count as ordinary text."""
+    """Encodes texts with a tokenizer file, to the ids that the tokenizer itself gives for the whole text."""
 
     def __init__(self, path: str):
         tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        #: Found in every text that holds an added token (such as "<|endoftext|>"); those are encoded whole.
+        self.added = re.compile("|".join(map(re.escape, added)), re.IGNORECASE) if added else None
+        common = set.intersection(*map(set, added)) if added else set()
+        self.sign = min((c for c in common if not c.isalnum()), default="")
+        self.tokenizer = tokenizer
         self.first = PieceMemo(tokenizer, "")
         self.later = PieceMemo(tokenizer, " ", self.first)
 
@@ -81,6 +86,8 @@ class TextEncoder:
         """The ids of ``text`` as little-endian unsigned 32-bit integers (null: none)."""
         if not text:
             return b""
+        if self.added and self.sign in text and self.added.search(text):
+            return as_bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
         try:
             first, *later = text.split(" ")
             return self.first[first] + b"".join(map(self.later.__getitem__, later))

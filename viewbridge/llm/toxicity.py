@@ -41,11 +41,11 @@ SHARPNESS = 2
 BUCKET_BITS = 18
 #: Longer words are scored in overlapping parts of this length.
 PART_CHARS = 20
-#: Rare words that stand out by chance with a higher probability are landmarks only while there are not so many.
-MAX_CHANCE, UNSURE_LANDMARKS = 3e-5, 48
+#: Words that stand out by chance with a higher probability are no landmarks.
+MAX_CHANCE = 3e-4
 MIN_LANDMARK_CHARS = 3
 #: Landmarks are less alike than this.
-APART = 0.4
+APART = 0.6
 #: Standard errors from which a word's lead in toxic texts is not taken for chance.
 MIN_EVIDENCE = 4
 #: Documents of each label that the machine is fitted to.
@@ -187,18 +187,13 @@ def pick_landmarks(words: list[str], evidence: np.ndarray, in_toxic: np.ndarray,
 
     Every word whose lead in toxic texts is not taken for chance is one or is like one.
     """
-    long = np.array([len(word) >= MIN_LANDMARK_CHARS for word in words])
-    enough = min(MIN_EVIDENCE, evidence[long].max(initial=-np.inf))
-    ranked = sorted(np.flatnonzero(long & (evidence >= enough)).tolist(), key=lambda i: (-evidence[i], words[i]))
-    sure = {words[i] for i in ranked if evidence[i] >= MIN_EVIDENCE
-            and chance(int(in_toxic[i]), int(in_toxic[i] + in_clean[i]), toxic_share) <= MAX_CHANCE}
-    ranked = [words[i] for place, i in enumerate(ranked) if place < 40 * UNSURE_LANDMARKS or words[i] in sure]
-    chosen = []
+    leads = [i for i in np.flatnonzero(evidence >= MIN_EVIDENCE).tolist() if len(words[i]) >= MIN_LANDMARK_CHARS
+             and chance(int(in_toxic[i]), int(in_toxic[i] + in_clean[i]), toxic_share) <= MAX_CHANCE]
+    ranked, chosen = [words[i] for i in sorted(leads, key=lambda i: (-evidence[i], words[i]))], []
     while ranked:
         chosen.append(ranked[0])
         alike = Landmarks(ranked[:1]).similarity(ranked)[:, 0]
-        ranked = [word for word, value in zip(ranked[1:], alike[1:])
-                  if value < APART and (len(chosen) < UNSURE_LANDMARKS or word in sure)]
+        ranked = [word for word, value in zip(ranked[1:], alike[1:]) if value < APART]
     return chosen
 
 
