@@ -76,11 +76,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         offers = (e.join(labels.withColumnRenamed("node", "dst"), "dst")
                   .select(F.col("src").alias("node"), "label"))
         best = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
-        jumped = (best.alias("a")
-                  .join(best.alias("b"), F.col("a.label") == F.col("b.node"), "left")
-                  .select(F.col("a.node").alias("node"),
-                          F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
-                          .alias("label")))
+        farther = best.select(F.col("node").alias("label"), F.col("label").alias("next"))
+        jumped = best.join(farther, "label", "left").select("node", F.least("label", "next").alias("label"))
         jumped = _cut(jumped)
         changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
                    .filter(F.col("label") != F.col("old")).limit(1).count())

@@ -108,6 +108,34 @@ def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df.drop(*[c for c in rec.get("partition_by", []) if c.startswith("_")])
 
 
+def publish_table_set(frames: dict[str, DataFrame], root: str, name: str, partition_by: dict | None = None) -> None:
+    """Write several tables and make all of them current in one atomic step.
+
+    Readers of the set never see old and new tables mixed, and a job that
+    stops before the last table is written changes nothing for them.
+    ``partition_by`` maps tables to the columns that name their folders;
+    those starting with an underscore are not read back.
+    """
+    version = f"v-{uuid.uuid4().hex}"
+    for table, df in frames.items():
+        writer = df.write.mode("errorifexists")
+        if columns := (partition_by or {}).get(table):
+            writer = writer.partitionBy(*columns)
+        writer.parquet(f"{table_dir(root, name)}/{version}/{table}")
+        spark = df.sparkSession
+    record = {"version": version, "tables": {t: list((partition_by or {}).get(t, [])) for t in frames}}
+    write_text_atomic(spark, f"{table_dir(root, name)}/{POINTER}", json.dumps(record))
+
+
+def read_table_set(spark: SparkSession, root: str, name: str) -> dict[str, DataFrame]:
+    """The current tables of a set written by :func:`publish_table_set`, all of one version."""
+    rec = current_version(spark, root, name)
+    if rec is None:
+        raise FileNotFoundError(f"table set {name!r} has no published version under {root}")
+    return {table: spark.read.parquet(f"{table_dir(root, name)}/{rec['version']}/{table}")
+            .drop(*[c for c in columns if c.startswith("_")]) for table, columns in rec["tables"].items()}
+
+
 def publish_partitions(df: DataFrame, root: str, name: str, column: str,
                        meta: dict | None = None, replaces=()) -> None:
     """Replace only the partitions of table ``name`` whose ``column`` values occur in ``df``.
