@@ -123,3 +123,14 @@ def test_person_master_takes_the_best_known_values(spark, tmp_path):
     found = write_person_master_records(spark.read.parquet(f"{tmp_path}/users"), accounts, str(tmp_path)).orderBy("person_id").collect()
     assert [tuple(r) for r in found] == [(1, [1, 2, 3], "New", "13800000001", "A@x.org ", 8, 0),
                                          (4, [4], None, None, None, None, 1)]
+
+
+def test_users_in_memory_without_accounts(spark):
+    from viewbridge.plans.identity import identity_resolution_components
+
+    # These people are made up for the test.
+    users = spark.sql("""SELECT * FROM VALUES (1L, 'PL1', '13800000001', NULL), (2L, 'pl1', NULL, NULL), (3L, NULL, NULL, NULL)
+                         AS t(user_id, PLID, mobile, email)""")
+    accounts = spark.createDataFrame([], "user_id long, provider string, open_id string")
+    found = identity_resolution_components(users, accounts)
+    assert found.count() > 0

@@ -74,8 +74,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     labels = _cut(nodes.select("node", F.col("node").alias("label")).distinct())
     while True:
         offers = (e.join(labels.withColumnRenamed("node", "dst"), "dst")
-                  .select(F.col("src").alias("node"), "label"))
-        best = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
+                  .groupBy(F.col("src").alias("node")).agg(F.min("label").alias("offer")))
+        best = labels.join(offers, "node", "left").select("node", F.least("label", "offer").alias("label"))
         farther = best.select(F.col("node").alias("label"), F.col("label").alias("next"))
         jumped = best.join(farther, "label", "left").select("node", F.least("label", "next").alias("label"))
         jumped = _cut(jumped)
