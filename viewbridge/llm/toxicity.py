@@ -42,10 +42,12 @@ BUCKET_BITS = 18
 #: Longer words are scored in overlapping parts of this length.
 PART_CHARS = 20
 #: Words that stand out by chance with a higher probability are no landmarks.
-MAX_CHANCE = 3e-4
+MAX_CHANCE = 3e-5
 MIN_LANDMARK_CHARS = 3
 #: Landmarks are less alike than this.
-APART = 0.6
+APART = 0.4
+#: In training, a word less like every landmark counts as having nothing in common with them.
+UNLIKE = 0.15
 #: Standard errors from which a word's lead in toxic texts is not taken for chance.
 MIN_EVIDENCE = 4
 #: Documents of each label that the machine is fitted to.
@@ -197,10 +199,25 @@ def pick_landmarks(words: list[str], evidence: np.ndarray, in_toxic: np.ndarray,
     return chosen
 
 
-def fit_margin(features: np.ndarray, sign: np.ndarray) -> np.ndarray:
-    """Weights (the last one is the bias) of a linear support vector machine, classes weighted alike."""
-    rows = np.hstack([features, np.ones((len(features), 1))])
-    weight = np.where(sign > 0, 0.5 / max(1, (sign > 0).sum()), 0.5 / max(1, (sign < 0).sum()))
+def near_landmarks(marks: Landmarks, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Kernel values of the words that are like any landmark, and each word's row in them.
+
+    Most words are like none; they share row 0, which holds zeros.
+    """
+    near = np.empty((len(words) + 1, marks.weights.shape[1]), np.float32)  # rows that are never filled take no memory
+    row, used, near[0] = np.zeros(len(words), np.int32), 1, 0
+    for at in range(0, len(words), 4 * STEP_WORDS):
+        values = marks.similarity(words[at:at + 4 * STEP_WORDS])
+        like = np.flatnonzero(values.max(1) >= UNLIKE)
+        row[at + like] = np.arange(used, used + len(like))
+        near[used:used + len(like)] = values[like]
+        used += len(like)
+    return near[:used], row
+
+
+def fit_margin(rows: np.ndarray, sign: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """Weights of a linear support vector machine for rows that count so many times, classes weighted alike."""
+    weight = times * np.where(sign > 0, 0.5 / max(1, times[sign > 0].sum()), 0.5 / max(1, times[sign < 0].sum()))
     found, mean = np.zeros(rows.shape[1]), np.zeros(rows.shape[1])
     for step in range(1, EPOCHS + 1):
         wrong = sign * (rows @ found) < 1
@@ -231,18 +248,21 @@ def fit_toxicity_model(texts: Iterable[str], labels: list[int], toxic_share: flo
     marks = Landmarks(landmarks)
     kernel = marks.similarity(landmarks).astype(np.float64)
     values, vectors = np.linalg.eigh((kernel + kernel.T) / 2)
-    to_features = vectors / np.sqrt(np.maximum(values, 1e-3))
-    alike = marks.similarity(words)
-    told, margin = evidence, alike.max(1)  # before the first fit
+    to_features = (vectors / np.sqrt(np.maximum(values, 1e-3))).astype(np.float32)
+    near, row = near_landmarks(marks, words)
+    told, margin = evidence, near.max(1)[row]  # before the first fit
     telling = told >= MIN_EVIDENCE
     for _ in range(ROUNDS):
         witnesses = np.concatenate([bag[telling[bag] | (told[bag] == told[bag].max())] for bag in members[1]])
         confused = np.concatenate([bag[np.argsort(-margin[bag])[:3]] for bag in members[0]])
-        rows = np.concatenate([witnesses, confused])
-        sign = np.concatenate([np.ones(len(witnesses)), -np.ones(len(confused))])
-        found = fit_margin(alike[rows] @ to_features, sign)
+        (toxic_rows, toxic_times), (clean_rows, clean_times) = (
+            np.unique(row[found], return_counts=True) for found in (witnesses, confused))
+        rows = np.ones((len(toxic_rows) + len(clean_rows), len(landmarks) + 1), np.float32)  # the last column is the bias
+        np.matmul(near[np.concatenate([toxic_rows, clean_rows])], to_features, out=rows[:, :-1])
+        sign = np.repeat([1.0, -1.0], [len(toxic_rows), len(clean_rows)]).astype(np.float32)
+        found = fit_margin(rows, sign, np.concatenate([toxic_times, clean_times]).astype(np.float32))
         weights = (to_features @ found[:-1]).astype(np.float32)
-        told = margin = alike @ weights + found[-1]
+        told = margin = (near @ weights + found[-1])[row]
     model = ToxicityModel(marks, weights, float(found[-1]))
     best = np.array([margin[bag].max() for label in (1, 0) for bag in members[label]])
     wanted = np.repeat([1.0, 0.0], [len(toxic), len(clean)])
