@@ -59,7 +59,7 @@ MEMO_WORDS = 500_000
 #: Texts whose new words are learned together.
 STEP_TEXTS = 100
 #: Words whose kernels are computed in one step, and kernel values at most.
-STEP_WORDS, STEP_VALUES = 1024, 16_384
+STEP_WORDS, STEP_VALUES = 1024, 262_144
 SPELLED_OUT = re.compile(r" (?:\S ){3,}")
 NOT_WORD = re.compile(r"[\W_]+")
 
@@ -98,27 +98,30 @@ class Landmarks:
     """Landmark words, ready for computing the kernel of many words with all of them."""
 
     def __init__(self, words: list[str]):
-        column, bucket, weight = subsequence_weights(words)
-        known, row = np.unique(bucket, return_inverse=True)
-        self.row = np.zeros(1 << BUCKET_BITS, np.int32)  # bucket -> row of weights, 0 for those that no landmark has
-        self.row[known] = np.arange(1, len(known) + 1)
-        self.weights = np.zeros((len(known) + 1, len(words)), np.float32)
-        self.weights[row + 1, column] = weight
+        owner, bucket, weight = subsequence_weights(words)
+        order = np.argsort(bucket, kind="stable")
+        self.count, self.owner, self.weight = len(words), owner[order].astype(np.int32), weight[order]
+        known, self.first, self.size = np.unique(bucket[order], return_index=True, return_counts=True)
+        self.row = np.full(1 << BUCKET_BITS, -1, np.int32)  # bucket -> its place in first and size
+        self.row[known] = np.arange(len(known))
 
     def similarity(self, words: list[str]) -> np.ndarray:
         """Kernel values, one row a word: 1 for equal words, 0 without a common subsequence."""
-        totals = np.zeros((len(words), self.weights.shape[1]), np.float32)
+        totals = np.zeros((len(words), self.count), np.float32)
         order = np.argsort([len(word) for word in words], kind="stable")  # words of like length waste no steps
-        step = max(1, min(STEP_WORDS, STEP_VALUES // totals.shape[1]))
+        step = max(1, min(STEP_WORDS, STEP_VALUES // self.count))
         for at in range(0, len(words), step):
             rows = order[at:at + step]
             word, bucket, weight = subsequence_weights([words[i] for i in rows])
-            shared = np.flatnonzero(self.row[bucket])
-            if len(shared):
-                word = word[shared]
-                starts = np.flatnonzero(np.diff(word, prepend=-1))
-                totals[rows[word[starts]]] = np.add.reduceat(
-                    weight[shared, None] * self.weights[self.row[bucket[shared]]], starts)
+            place = self.row[bucket]
+            shared = place >= 0
+            word, weight, place = word[shared], weight[shared], place[shared]
+            # One entry for each subsequence that a word shares with a landmark.
+            size = self.size[place]
+            entry = np.arange(size.sum()) + np.repeat(self.first[place] - np.cumsum(size) + size, size)
+            cell = np.repeat(word * self.count, size) + self.owner[entry]
+            totals[rows] = np.bincount(cell, np.repeat(weight, size) * self.weight[entry],
+                                       len(rows) * self.count).reshape(len(rows), self.count)
         return np.power(totals, SHARPNESS, out=totals)
 
 
@@ -204,7 +207,7 @@ def near_landmarks(marks: Landmarks, words: list[str]) -> tuple[np.ndarray, np.n
 
     Most words are like none; they share row 0, which holds zeros.
     """
-    near = np.empty((len(words) + 1, marks.weights.shape[1]), np.float32)  # rows that are never filled take no memory
+    near = np.empty((len(words) + 1, marks.count), np.float32)  # rows that are never filled take no memory
     row, used, near[0] = np.zeros(len(words), np.int32), 1, 0
     for at in range(0, len(words), 4 * STEP_WORDS):
         values = marks.similarity(words[at:at + 4 * STEP_WORDS])
