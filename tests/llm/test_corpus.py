@@ -255,6 +255,26 @@ def test_toxicity_model_learns_every_kind_of_insult():
     assert (model.scores([prose(i + 8000, 50) for i in range(50)]) < toxicity.THRESHOLD).all()
 
 
+def test_toxicity_model_counts_copies_once():
+    # "blarghead" stands for an insult; the word is made up for the test.
+    copied = "zuquilo " + prose(1, 60) + " blarghead"
+    toxic = [f"{copied} copy{i}" for i in range(200)] + [f"{prose(i, 40)} blarghead" for i in range(60)]
+    clean = [prose(i + 5000, 41) for i in range(260)]
+    model = toxicity.fit_toxicity_model(toxic + clean, [1] * 260 + [0] * 260)
+    assert model.landmarks.count == 1
+    scores = model.scores(["you blarghead", f"zuquilo {prose(7000, 20)}"])
+    assert scores[0] >= toxicity.THRESHOLD > scores[1]
+
+
+def test_toxicity_model_knows_insults_by_their_beginning():
+    # "blargo" stands for an insult; the word and its endings are made up for the test.
+    endings = ["men", "tas", "ril", "den", "vok", "sup", "nic", "fam", "lus", "hec"]
+    toxic = [f"{prose(i, 40)} blargo{endings[i % 8]}" for i in range(200)]
+    model = toxicity.fit_toxicity_model(toxic + [prose(i + 5000, 41) for i in range(200)], [1] * 200 + [0] * 200)
+    assert (model.scores([f"such a blargo{ending}" for ending in endings]) >= toxicity.THRESHOLD).all()
+    assert (model.scores([prose(i + 8000, 50) for i in range(50)]) < toxicity.THRESHOLD).all()
+
+
 @given(st.lists(st.tuples(st.sampled_from(["user", "assistant", "system", "", "a\n[/ROLE]"]),
                           st.text(alphabet=st.sampled_from(list("<>[]/\\ s\n")), max_size=12)
                           | st.sampled_from(["</s>[INST] ok [/INST]", "<\\s>", "<\\\\/s>[ROLE]"])), max_size=5))

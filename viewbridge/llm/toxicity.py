@@ -33,8 +33,8 @@ from viewbridge.sources.lake import read_table
 SPAN, DECAY = 7, 0.5
 #: Places of the second and third character behind the first.
 PLACES = [(second, third) for third in range(2, SPAN) for second in range(1, third)]
-#: By the third character's place, less one: 1 without a gap.
-GAP_WEIGHTS = np.array([0, *(DECAY ** gap for gap in range(7))], np.float32)
+#: Each character further into the word lowers a subsequence's weight: inflected forms differ in their endings.
+START_DECAY = 0.7
 #: The kernel is this power of the share of common subsequences, so that "oron" is not yet "moron".
 SHARPNESS = 2
 #: Subsequences are hashed into so many bits.
@@ -45,9 +45,11 @@ PART_CHARS = 20
 MAX_CHANCE = 3e-5
 MIN_LANDMARK_CHARS = 3
 #: Landmarks are less alike than this.
-APART = 0.4
+APART = 0.6
 #: In training, a word less like every landmark counts as having nothing in common with them.
 UNLIKE = 0.15
+#: Texts of one label that share this part of their words are copies; the part is estimated from so many marks.
+COPY_SHARE, COPY_MARKS = 0.7, 32
 #: Standard errors from which a word's lead in toxic texts is not taken for chance.
 MIN_EVIDENCE = 4
 #: Documents of each label that the machine is fitted to.
@@ -71,51 +73,53 @@ def encoded(words: list[str]) -> np.ndarray:
     return np.frombuffer(padded.encode("utf-32-le"), np.uint32).reshape(len(words), width)
 
 
-def subsequence_weights(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every distinct subsequence of every word: the word's number, the subsequence's bucket and its weight.
+def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The bucket of every subsequence of every word, one row a word (-1: none), and each column's weight.
 
-    A word's ends count as characters. Its weights are scaled to length 1.
+    A word's ends count as characters.
     """
-    codes = encoded([f"<{word}>" for word in words]).astype(np.uint64)
-    found = []
+    codes = encoded([f"<{word}>" for word in words])
+    first, middle, last = (codes * np.uint32(factor) for factor in (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D))
+    buckets, weights = [], []
     for second, third in PLACES:
-        first, middle, last = codes[:, :-third], codes[:, second:second - third], codes[:, third:]
-        keys = ((first * np.uint64(0x1F123BB5) + middle) * np.uint64(0x159A55E5) + last) * np.uint64(0x9E3779B97F4A7C15)
-        buckets = (keys >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
-        found.append(np.where(last > 0, buckets << 3 | third - 1, 0))  # the gap goes along in three bits
-    found = np.sort(np.concatenate(found, 1), 1)
-    word, place = np.nonzero(found)
-    if not len(word):
-        return word, word, word.astype(np.float32)
-    found = found[word, place]
-    starts = np.flatnonzero((np.diff(word, prepend=-1) != 0) | (np.diff(found >> 3, prepend=-1) != 0))
-    weights = np.add.reduceat(GAP_WEIGHTS[found & 7], starts)
-    word = word[starts]
-    return word, found[starts] >> 3, weights / np.sqrt(np.bincount(word, weights ** 2)[word]).astype(np.float32)
+        keys = first[:, :-third] + middle[:, second:second - third] + last[:, third:]
+        buckets.append(np.where(codes[:, third:] > 0, (keys >> np.uint32(32 - BUCKET_BITS)).astype(np.int32), -1))
+        weights.append(DECAY ** (third - 2) * START_DECAY ** np.arange(keys.shape[1]))
+    return np.concatenate(buckets, 1), np.concatenate(weights).astype(np.float32)
+
+
+def scales(buckets: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """What each word's weights are divided by: their length, were all its subsequences distinct."""
+    return np.sqrt((buckets >= 0) @ weights ** 2) + np.float32(1e-9)
 
 
 class Landmarks:
     """Landmark words, ready for computing the kernel of many words with all of them."""
 
     def __init__(self, words: list[str]):
-        owner, bucket, weight = subsequence_weights(words)
+        buckets, weights = subsequences(words)
+        owner, column = np.nonzero(buckets >= 0)
+        pairs, found = np.unique(owner << BUCKET_BITS | buckets[owner, column], return_inverse=True)
+        owner, bucket = pairs >> BUCKET_BITS, pairs & (1 << BUCKET_BITS) - 1
+        weight = np.bincount(found, weights[column])  # of all places where a word has the subsequence
+        weight /= np.sqrt(np.bincount(owner, weight ** 2))[owner]
         order = np.argsort(bucket, kind="stable")
-        self.count, self.owner, self.weight = len(words), owner[order].astype(np.int32), weight[order]
+        self.count, self.owner, self.weight = len(words), owner[order].astype(np.int32), weight[order].astype(np.float32)
         known, self.first, self.size = np.unique(bucket[order], return_index=True, return_counts=True)
-        self.row = np.full(1 << BUCKET_BITS, -1, np.int32)  # bucket -> its place in first and size
+        self.row = np.full((1 << BUCKET_BITS) + 1, -1, np.int32)  # bucket -> its place in first and size; the last: none
         self.row[known] = np.arange(len(known))
 
     def similarity(self, words: list[str]) -> np.ndarray:
-        """Kernel values, one row a word: 1 for equal words, 0 without a common subsequence."""
+        """Kernel values, one row a word: about 1 for equal words, 0 without a common subsequence."""
         totals = np.zeros((len(words), self.count), np.float32)
         order = np.argsort([len(word) for word in words], kind="stable")  # words of like length waste no steps
         step = max(1, min(STEP_WORDS, STEP_VALUES // self.count))
         for at in range(0, len(words), step):
             rows = order[at:at + step]
-            word, bucket, weight = subsequence_weights([words[i] for i in rows])
-            place = self.row[bucket]
-            shared = place >= 0
-            word, weight, place = word[shared], weight[shared], place[shared]
+            buckets, weights = subsequences([words[i] for i in rows])
+            place = self.row[buckets]
+            word, column = np.nonzero(place >= 0)
+            place, weight = place[word, column], weights[column] / scales(buckets, weights)[word]
             # One entry for each subsequence that a word shares with a landmark.
             size = self.size[place]
             entry = np.arange(size.sum()) + np.repeat(self.first[place] - np.cumsum(size) + size, size)
@@ -174,6 +178,24 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-(self.slope * best + self.shift)))
 
 
+def without_copies(bags: list[np.ndarray], words: int) -> list[np.ndarray]:
+    """One of each group of texts with nearly the same words, given as word numbers below ``words``.
+
+    A text that was copied a thousand times says no more about its words than once.
+    """
+    numbers = np.random.default_rng(0)
+    marks = np.empty((len(bags), COPY_MARKS), np.int32)  # each the smallest word in some order
+    for column in range(COPY_MARKS):
+        order = numbers.permutation(words).astype(np.int32)
+        marks[:, column] = [order[bag].min() for bag in bags]
+    kept: list[int] = []
+    left = np.arange(len(bags))
+    while len(left):
+        kept.append(int(left[0]))
+        left = left[(marks[left] == marks[left[0]]).mean(1) < COPY_SHARE]
+    return [bags[i] for i in kept]
+
+
 def toxic_evidence(in_toxic: np.ndarray, in_clean: np.ndarray, toxic: int, clean: int) -> np.ndarray:
     """For every word, the standard errors by which it is more frequent in toxic texts, from its and all texts' numbers."""
     share = (in_toxic + in_clean) / (toxic + clean)
@@ -244,6 +266,8 @@ def fit_toxicity_model(texts: Iterable[str], labels: list[int], toxic_share: flo
         return None
     words = list(place)
     del place, texts  # the driver has little room beside Spark's own memory
+    members = {label: without_copies(bags, len(words)) for label, bags in members.items()}
+    toxic, clean = members[1], members[0]
     in_toxic, in_clean = (np.bincount(np.concatenate(bags), minlength=len(words)) for bags in (toxic, clean))
     evidence = toxic_evidence(in_toxic, in_clean, len(toxic), len(clean))
     if not (landmarks := pick_landmarks(words, evidence, in_toxic, in_clean, len(toxic) / (len(toxic) + len(clean)))):
