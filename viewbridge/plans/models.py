@@ -17,9 +17,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from viewbridge.operators.actions import canonical_actions
+from viewbridge.operators.actions import BASE_COLUMNS, ONE_ROW, canonical_actions, deduplicated, earliest_copy
 from viewbridge.operators.timecols import micros, ntz
 from viewbridge.plans.common import log_table, table
+from viewbridge.sources.tables import stored
 
 # Action types whose shares describe what a user does.
 MIX_TYPES = ("view", "click", "search", "login", "logout", "download", "upload",
@@ -27,8 +28,21 @@ MIX_TYPES = ("view", "click", "search", "login", "logout", "download", "upload",
 DEVICES = ("pc", "mobile", "tablet", "api", "web")
 
 
+def stored_actions(log: DataFrame) -> DataFrame:
+    """The users' actions, one row each with the columns that features need, written once for all of them."""
+    if ONE_ROW in log.columns:
+        return log
+    first = earliest_copy(log.select(*BASE_COLUMNS, "user_id", "device")).filter(F.col("user_id").isNotNull())
+    return deduplicated(stored(first, "user-actions"))
+
+
 def activity_features(log: DataFrame, until: str | None = None) -> DataFrame:
-    """Per user: volume, timing, action mix and device mix of actions before ``until``."""
+    """Per user: volume, timing, action mix and device mix of actions before ``until``.
+
+    Days and action types are counted apart: with one distinct count each,
+    Spark need not copy the rows for every such count.
+    """
+    log = stored_actions(log)
     acts = canonical_actions(log, "user_id", "device").filter(F.col("user_id").isNotNull())
     if until:
         acts = acts.filter(F.col("event_ts") < ntz(until))
@@ -37,21 +51,19 @@ def activity_features(log: DataFrame, until: str | None = None) -> DataFrame:
     aggs = [n.alias("actions"), F.countDistinct("event_date").alias("active_days"),
             F.max("event_ts").alias("last_event_ts"), F.min("event_ts").alias("first_event_ts"),
             (F.count(F.when((hour < 6) | (hour >= 22), 1)) / n).alias("night_share"),
-            (F.count(F.when(F.dayofweek("event_ts").isin(1, 7), 1)) / n).alias("weekend_share"),
-            F.countDistinct("action_kind").alias("action_types")]
-    aggs += [(F.count(F.when(F.col("action_kind") == t, 1)) / n).alias(f"mix_{t}") for t in MIX_TYPES]
+            (F.count(F.when(F.dayofweek("event_ts").isin(1, 7), 1)) / n).alias("weekend_share")]
     aggs += [(F.count(F.when(F.lower(F.col("device")) == d, 1)) / n).alias(f"dev_{d}")
              for d in DEVICES]
-    return acts.groupBy("user_id").agg(*aggs)
+    mix = [(F.count(F.when(F.col("action_kind") == t, 1)) / n).alias(f"mix_{t}") for t in MIX_TYPES]
+    kinds = acts.groupBy("user_id").agg(F.countDistinct("action_kind").alias("action_types"), *mix)
+    return acts.groupBy("user_id").agg(*aggs).join(kinds, "user_id")
 
 
 def timing_regularity(log: DataFrame) -> DataFrame:
     """Per user: mean and coefficient of variation of gaps between consecutive actions.
 
     Gaps are taken inside (user, day) partitions, so a busy account spreads
-    over many tasks; the first gap of each day is left out. The actions are
-    projected as in :func:`activity_features`, so both share one dedup
-    shuffle.
+    over many tasks; the first gap of each day is left out.
     """
     acts = canonical_actions(log, "user_id", "device").filter(F.col("user_id").isNotNull()).select(
         "user_id", "event_date", micros("event_ts").alias("us"))
@@ -92,6 +104,7 @@ def bot_account_scoring(log: DataFrame, users: DataFrame, grants: DataFrame) ->
     and a narrow action mix. Weights are fixed and explainable; every input
     is a Spark aggregate.
     """
+    log = stored_actions(log)
     f = activity_features(log).join(timing_regularity(log), "user_id", "left")
     roles = (grants.filter(F.col("is_deleted") == 0).groupBy("user_id")
              .agg(F.countDistinct("role_id").alias("n_roles")))
@@ -99,6 +112,7 @@ def bot_account_scoring(log: DataFrame, users: DataFrame, grants: DataFrame) ->
          .join(roles, "user_id", "left").fillna(0, ["n_roles"])
          .withColumn("per_day", F.col("actions") / F.col("active_days"))
          .withColumn("gap_cv", F.coalesce("gap_cv", F.lit(1.0))))
+    f = stored(f, "user-features")  # read for the mean and for the result
     stats = f.agg(F.avg(F.log1p("per_day")).alias("m"), F.stddev_pop(F.log1p("per_day")).alias("s")).first()
     mean, std = (stats["m"] or 0.0), max(stats["s"] or 0.0, 1e-6)
     z = f
@@ -125,6 +139,7 @@ def churn_frame(log: DataFrame, users: DataFrame, grants: DataFrame, accounts: D
     """Users active in the ``active_days`` before ``cutoff`` with features from before it
     and ``label`` = 1 when they have no action in the ``horizon_days`` after it."""
     c = cutoff.isoformat(sep=" ")
+    log = stored_actions(log)
     feats = activity_features(log, until=c)
     feats = feats.filter(F.col("last_event_ts") >= F.timestamp_add("DAY", F.lit(-active_days), ntz(c)))
     acts = canonical_actions(log, "user_id").filter(F.col("user_id").isNotNull())
@@ -164,8 +179,9 @@ def user_churn_model(log: DataFrame, users: DataFrame, grants: DataFrame, accoun
     """Train on the snapshot ``horizon_days`` before ``as_of`` (labels known), then score the
     users active at ``as_of`` for stopping in the next ``horizon_days``."""
     train_at = as_of - dt.timedelta(days=horizon_days)
+    log = stored_actions(log)
     train = churn_frame(log, users, grants, accounts, train_at, horizon_days)
-    model = train_churn_model(train)
+    model = train_churn_model(stored(train, "user-features"))
     now = churn_frame(log, users, grants, accounts, as_of, horizon_days).fillna(0.0, CHURN_FEATURES)
     scored = model.transform(now)
     p = vector_to_array("probability")[1]
