@@ -82,6 +82,7 @@ def user_activity_clusters(log: DataFrame, users: DataFrame, k: int = 6, seed: i
             + [f"mix_{t}" for t in MIX_TYPES] + [f"dev_{d}" for d in DEVICES])
     feats = (feats.withColumn("log_actions", F.log1p("actions"))
              .withColumn("log_active_days", F.log1p("active_days")).fillna(0.0, cols))
+    feats = stored(feats, "user-features")  # read by every step of the fit and by the result
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
