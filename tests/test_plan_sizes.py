@@ -36,3 +36,14 @@ def test_features_read_stored_actions_and_copy_no_rows(spark, capsys):
         u: len({r[3].strip().lower() for r in ROWS if r[0] == u}) for u in (1, 2, 3)}
     plan = above(features, "FileScan", capsys)
     assert "Expand" not in plan and "Window" not in plan
+
+
+def test_few_differing_keys_go_to_the_rows(spark, capsys):
+    folder = work_dir(spark, "difference-test")
+    spark.range(5000).selectExpr("id", "repeat('x', 50) AS text").write.parquet(folder)
+    source = spark.read.parquet(folder)
+    difference = table_difference(source, source.filter("id <> 7"))
+    assert [tuple(r) for r in difference.collect()] == [("7", "missing", 1, 0)]
+    capsys.readouterr()
+    difference.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out.split("Initial Plan")[-1]

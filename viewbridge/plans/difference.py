@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from viewbridge.sources.tables import stored
+
 #: Parts that a table's key range is divided into; so many sums pass through the driver at most.
 PARTS = 4096
 #: The part of rows without a key.
@@ -63,7 +65,8 @@ def table_difference(source: DataFrame, copy: DataFrame) -> DataFrame:
     rows = rows.filter(part.isin(parts))
     if numbers and NO_KEY not in parts:  # a plain range reaches the scans, which then skip files or rows
         rows = rows.filter(F.col("key").between(low + min(parts) * width, low + (max(parts) + 1) * width - 1))
-    keys = unequal(rows, F.col("key"))
+    # Written first, the keys have a known size: while they are few, they go to the rows, not the rows to them.
+    keys = stored(unequal(rows, F.col("key")), "differing-keys")
     left = (rows.join(keys, F.col("key").eqNullSafe(F.col("at")), "left_semi")
             .groupBy("key", "row").agg(F.sum("sign").alias("left")).filter("left <> 0")
             .groupBy("key").agg(F.sum(F.greatest("left", F.lit(0))).alias("source_rows"),
