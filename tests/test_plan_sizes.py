@@ -30,6 +30,15 @@ ROWS = [(u, o if u == 3 else u, d, t, m) for (u, o, d), (t, m) in zip(
     itertools.cycle([("view", "a"), ("click", None), (" View", "b"), ("view", "a")]))] * 2 + [(None, 1, "pc", "view", "a")]
 
 
+def test_subtree_counts_users_of_one_org_without_their_names(spark, capsys):
+    tree = spark.createDataFrame([(1, None), (2, 1), (3, 2)], "org_id long, parent_org_id long")
+    report = orgs.org_daily_activity_by_subtree(tree, log_of(spark, ROWS))
+    below = {1: {1, 2, 3}, 2: {2, 3}, 3: {3}}
+    expected = {o: (sum(r[1] in s for r in ROWS), len({r[0] for r in ROWS if r[1] in s} - {None})) for o, s in below.items()}
+    assert {r.org_id: (r.actions, r.users) for r in report.collect()} == expected
+    assert "user_id" not in above(report, "Join", capsys)
+
+
 def test_features_read_stored_actions_and_copy_no_rows(spark, capsys):
     features = models.activity_features(log_of(spark, ROWS))
     assert {r.user_id: r.action_types for r in features.collect()} == {
