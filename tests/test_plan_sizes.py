@@ -30,6 +30,18 @@ ROWS = [(u, o if u == 3 else u, d, t, m) for (u, o, d), (t, m) in zip(
     itertools.cycle([("view", "a"), ("click", None), (" View", "b"), ("view", "a")]))] * 2 + [(None, 1, "pc", "view", "a")]
 
 
+def test_cube_counts_users_once_per_set_and_keeps_none_of_them(spark, capsys):
+    cube = activity.activity_cube(log_of(spark, ROWS))
+    expected = defaultdict(lambda: [0, set()])
+    for (user, _, *values), level in itertools.product(ROWS, range(8)):
+        device, kind, module = values[0], values[1].strip().lower(), values[2]
+        key = (level, None if level & 4 else device, None if level & 2 else kind, None if level & 1 else module)
+        expected[key][0] += 1
+        expected[key][1] |= {user} - {None}
+    assert sorted(map(repr, map(tuple, cube.collect()))) == sorted(repr((*k, n, len(u))) for k, (n, u) in expected.items())
+    assert "user_id" not in above(cube, "Expand", capsys)
+
+
 def test_subtree_counts_users_of_one_org_without_their_names(spark, capsys):
     tree = spark.createDataFrame([(1, None), (2, 1), (3, 2)], "org_id long, parent_org_id long")
     report = orgs.org_daily_activity_by_subtree(tree, log_of(spark, ROWS))

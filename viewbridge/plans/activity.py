@@ -155,14 +155,30 @@ def activity_cube(log: DataFrame) -> DataFrame:
 
     ``level`` is Spark's grouping id: bit 4 device, 2 action type, 1 module
     set when that column is rolled up.
+
+    Actions are first counted per user and combination. A user then counts in
+    the first of their rows with the same values of a grouping set: sorted
+    three ways, every set is a prefix of one order. Only sums are left for the
+    cube, so no table of users is kept per grouping set.
     """
-    acts = canonical_actions(log, "user_id", "device", "module").select(
-        "action_id", "user_id", "device", F.col("action_kind").alias("action_type"), "module")
-    return (acts.cube("device", "action_type", "module")
-            .agg(F.grouping_id().cast("int").alias("level"),
-                 F.count(F.lit(1)).alias("actions"),
-                 F.countDistinct("user_id").alias("users"))
-            .select("level", "device", "action_type", "module", "actions", "users"))
+    columns = ["device", "action_type", "module"]
+    rows = (canonical_actions(log, "user_id", "device", "module")
+            .groupBy("user_id", "device", F.col("action_kind").alias("action_type"), "module")
+            .agg(F.count(F.lit(1)).alias("n")))
+    users = F.lit(0)
+    for start in range(3):
+        order = columns[start:] + columns[:start]
+        by_user = Window.partitionBy("user_id").orderBy(*order)
+        for length in ((0, 1, 2, 3) if start == 0 else (1, 2)):
+            values = F.struct(F.lit(1).alias("row"), *order[:length])
+            name = f"first_{start}{length}"
+            rows = rows.withColumn(name, F.col("user_id").isNotNull() & ~F.lag(values).over(by_user).eqNullSafe(values))
+            level = sum(4 >> columns.index(c) for c in order[length:])
+            users = F.when(F.grouping_id() == level, F.count_if(name)).otherwise(users)
+    return (rows.cube(*columns)
+            .agg(F.grouping_id().cast("int").alias("level"), F.sum("n").alias("actions"),
+                 users.cast("bigint").alias("users"))
+            .select("level", *columns, "actions", "users"))
 
 
 def activity_cube_job(spark: SparkSession, root: str) -> DataFrame:
