@@ -18,6 +18,8 @@ from tokenizers import Tokenizer
 PIECE_BREAK = re.compile(r" (?=\S)")
 #: One Latin word, perhaps with a comma or full stop: always one or two pre-tokens.
 LATIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+#: Packs the ids of one word: by number of ids.
+PACK_FEW = [struct.Struct(f"<{n}I").pack for n in range(16)]
 #: Pieces that a worker remembers before it starts afresh (about 200 bytes each).
 MEMO_PIECES = 700_000
 
@@ -32,7 +34,7 @@ class StartsWithSpace(LookupError):
 
 def as_bytes(ids: list[int]) -> bytes:
     """Ids as little-endian unsigned 32-bit integers."""
-    return struct.pack(f"<{len(ids)}I", *ids)
+    return PACK_FEW[len(ids)](*ids) if len(ids) < len(PACK_FEW) else struct.pack(f"<{len(ids)}I", *ids)
 
 
 class PieceMemo(dict):
@@ -45,22 +47,27 @@ class PieceMemo(dict):
         self.lowers = bool(tokenizer.normalizer) and tokenizer.normalizer.normalize_str("A") == "a"
         self.prefix = tokenizer.pre_tokenizer.pre_tokenize_str(f"{before}a")[0][0][:-1]  # a space of the word's own
         self.line_break = as_bytes(tokenizer.encode("\n", add_special_tokens=False).ids)
+        self.model = tokenizer.model
+        self.marks = {mark: [token.id for token in self.model.tokenize(mark)] for mark in ("", ".", ",")}
 
     def word(self, word: str) -> list[int]:
-        letters = (word.lower() if self.lowers else word).encode().decode("latin-1").translate(BYTE_ALPHABET)
-        return [token.id for token in self.tokenizer.model.tokenize(self.prefix + letters)]
+        letters = word.lower() if self.lowers else word
+        if not letters.isascii():  # ASCII letters stand for their own bytes
+            letters = letters.encode().decode("latin-1").translate(BYTE_ALPHABET)
+        return [token.id for token in self.model.tokenize(self.prefix + letters)]
 
     def __missing__(self, piece: str) -> bytes:
-        if self.before and (not piece or piece[0].isspace()):
-            raise StartsWithSpace
-        head, line_break, tail = piece.partition("\n")
-        if line_break and head and tail and not head[-1].isspace() and not tail[0].isspace():
-            return self[head] + self.line_break + self.after_break[tail]
-        if match := LATIN_WORD.fullmatch(piece):
-            ids = self.word(match[1])
-            if match[2]:
-                ids += [token.id for token in self.tokenizer.model.tokenize(match[2])]
+        if piece.isascii() and piece.isalpha():  # most unknown pieces
+            ids = self.word(piece)
+        elif match := LATIN_WORD.fullmatch(piece):
+            word, mark = match.groups()
+            ids = self.word(word) + self.marks[mark]
         else:
+            if self.before and (not piece or piece[0].isspace()):
+                raise StartsWithSpace
+            head, line_break, tail = piece.partition("\n")
+            if line_break and head and tail and not head[-1].isspace() and not tail[0].isspace():
+                return self[head] + self.line_break + self.after_break[tail]
             ids = self.tokenizer.encode(self.before + piece, add_special_tokens=False).ids
         if len(self) >= MEMO_PIECES:
             self.clear()
