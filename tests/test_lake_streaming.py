@@ -129,6 +129,20 @@ def test_stream_sessions_equal_batch_sessions(spark, sf):
     assert _multiset(job.result(spark)) == _multiset(batch)
 
 
+@pytest.mark.parametrize("job, column", [
+    (lambda root, orgs: S.WindowCountJob(root), {"action_type"}),
+    (lambda root, orgs: S.OrgActivityUpsertJob(root, orgs), {"user_id", "org_id"}),
+    (lambda root, orgs: S.SessionWindowJob(root), {"user_id"}),
+])
+def test_stream_ledger_keeps_only_what_its_job_reads(spark, job, column):
+    at = dt.datetime(2024, 1, 1, 9)
+    fields = {"action_id": 1, "user_id": 2, "org_id": 3, "action_type": "view", "action_ts": at, "logged_at": at}
+    row = tuple(fields.get(f.name) for f in quality.LOG_SCHEMA)
+    job = job(work_dir(spark, "narrow-ledger"), spark.createDataFrame([(3, "o")], "org_id bigint, org_name string"))
+    job.process(spark.createDataFrame([row], quality.LOG_SCHEMA), 0)
+    assert set(job.ledger.read(spark).columns) == {"action_id", "action_ts", "logged_at"} | column
+
+
 def test_partition_publish_replaces_only_touched_partitions(spark):
     from viewbridge.sources.tables import publish_partitions, read_partition_table
     target = work_dir(spark, "parts-test")

@@ -49,7 +49,7 @@ class WindowCountJob:
 
     def __init__(self, root: str, minutes: int = WINDOW_MINUTES):
         self.root = root.rstrip("/")
-        self.ledger = ActionLedger(root)
+        self.ledger = ActionLedger(root, columns=("action_type",))
         self.minutes = minutes
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -77,7 +77,7 @@ class OrgActivityUpsertJob:
 
     def __init__(self, root: str, orgs: DataFrame):
         self.root = root.rstrip("/")
-        self.ledger = ActionLedger(root)
+        self.ledger = ActionLedger(root, columns=("user_id", "org_id"))
         self.orgs = orgs.select("org_id", "org_name")
 
     @staticmethod
@@ -149,7 +149,7 @@ class SessionWindowJob:
 
     def __init__(self, root: str, gap_minutes: int = 30):
         self.root = root.rstrip("/")
-        self.ledger = ActionLedger(root)
+        self.ledger = ActionLedger(root, columns=("user_id",))
         self.gap_minutes = gap_minutes
 
     def _applied(self, spark) -> int:

@@ -30,9 +30,13 @@ LEDGER_DATE = "_logged_date"
 
 
 class ActionLedger:
-    def __init__(self, root: str, redelivery_horizon: dt.timedelta = dt.timedelta(days=1)):
+    """The actions seen so far; ``columns`` names what a job needs of them besides id and times (default: all)."""
+
+    def __init__(self, root: str, redelivery_horizon: dt.timedelta = dt.timedelta(days=1),
+                 columns: tuple[str, ...] | None = None):
         self.root = root.rstrip("/")
         self.horizon = redelivery_horizon
+        self.columns = columns
 
     @property
     def path(self) -> str:
@@ -52,30 +56,26 @@ class ActionLedger:
         return spark.read.option("basePath", self.path).parquet(*paths)
 
     def record(self, batch: DataFrame, batch_id: int, read_back: bool = True) -> DataFrame | None:
-        """Write the batch's new actions to the ledger and return them (read back).
-
-        The batch's earliest copies are used twice (their time span, then
-        the write), so they are persisted for the duration of the batch.
-        """
+        """Write the batch's new actions to the ledger and return them (read back)."""
         spark = batch.sparkSession
-        first = earliest_copy(batch).persist()
-        try:
-            span = first.agg(F.min("logged_at").alias("lo"), F.max("logged_at").alias("hi")).first()
-            if span["lo"] is None:
-                return first.limit(0) if read_back else None
-            lo, hi = span["lo"], span["hi"]
-            fresh = first
-            recent = self.read_dates(spark, (lo - self.horizon).date(), hi.date())
-            if recent is not None:
-                recent = recent.filter(F.col("batch_id") < batch_id)
-                fresh = fresh.join(recent.select("action_id"), "action_id", "left_anti")
-            (fresh.withColumn(LEDGER_DATE, F.to_date("logged_at"))
-             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-             .hint("rebalance", LEDGER_DATE)  # few files per received date; a large date is split
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(LEDGER_DATE, "batch_id").parquet(self.path))
-        finally:
-            first.unpersist()
+        first = earliest_copy(batch)
+        if self.columns is not None:
+            first = first.select("action_id", "action_ts", "logged_at", *self.columns)
+        # The whole batch spans its earliest copies too, and needs no shuffle.
+        span = batch.agg(F.min("logged_at").alias("lo"), F.max("logged_at").alias("hi")).first()
+        if span["lo"] is None:
+            return first.limit(0) if read_back else None
+        lo, hi = span["lo"], span["hi"]
+        fresh = first
+        recent = self.read_dates(spark, (lo - self.horizon).date(), hi.date())
+        if recent is not None:
+            recent = recent.filter(F.col("batch_id") < batch_id)
+            fresh = fresh.join(recent.select("action_id"), "action_id", "left_anti")
+        (fresh.withColumn(LEDGER_DATE, F.to_date("logged_at"))
+         .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .hint("rebalance", LEDGER_DATE)  # few files per received date; a large date is split
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(LEDGER_DATE, "batch_id").parquet(self.path))
         if not read_back:
             return None
         written = self.read_dates(spark, lo.date(), hi.date())
