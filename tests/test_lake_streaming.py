@@ -143,6 +143,17 @@ def test_stream_ledger_keeps_only_what_its_job_reads(spark, job, column):
     assert set(job.ledger.read(spark).columns) == {"action_id", "action_ts", "logged_at"} | column
 
 
+def test_stream_upsert_counts_users_once_across_batches(spark):
+    at = dt.datetime(2024, 1, 1, 9)
+    orgs = spark.createDataFrame([(3, "o")], "org_id bigint, org_name string")
+    job = S.OrgActivityUpsertJob(work_dir(spark, "upsert-users"), orgs)
+    for batch_id, actions in enumerate([[(1, 7), (2, 7), (3, None)], [(3, None), (4, 7), (5, 8), (6, None)]]):
+        rows = [tuple({"action_id": a, "user_id": u, "org_id": 3, "action_ts": at, "logged_at": at}.get(f.name)
+                      for f in quality.LOG_SCHEMA) for a, u in actions]
+        job.process(spark.createDataFrame(rows, quality.LOG_SCHEMA), batch_id)
+    assert [(r.actions, r.users) for r in job.result(spark).collect()] == [(6, 2)]
+
+
 def test_partition_publish_replaces_only_touched_partitions(spark):
     from viewbridge.sources.tables import publish_partitions, read_partition_table
     target = work_dir(spark, "parts-test")

@@ -94,28 +94,30 @@ class OrgActivityUpsertJob:
         new = kept_on_time(self.ledger.record(batch, batch_id))
         if batch_id <= self._applied(spark):
             return
-        new = new.filter(F.col("org_id").isNotNull()).select(
-            F.to_date("action_ts").alias("cal_date"), "org_id", "user_id")
-        keys = new.select("cal_date", "org_id").distinct()
-        span = keys.agg(F.min("cal_date").alias("lo"), F.max("cal_date").alias("hi")).first()
-        if span["lo"] is None:
+        per_user = (new.filter(F.col("org_id").isNotNull())
+                    .groupBy(F.to_date("action_ts").alias("cal_date"), "org_id", "user_id")
+                    .agg(F.count(F.lit(1)).alias("d_actions")).persist())
+        try:
+            self._upsert(spark, per_user, batch_id)
+        finally:
+            per_user.unpersist()
+
+    def _upsert(self, spark: SparkSession, per_user: DataFrame, batch_id: int) -> None:
+        dates = sorted(r.cal_date for r in per_user.select("cal_date").distinct().collect())
+        if not dates:
             publish_partitions(self._empty(spark), self.root, "org_daily", "cal_date",
                                meta={"batch": batch_id})
             return
         # A kept action of day D was received on D or the next day, so only
         # those ledger date partitions can hold earlier actions of the keys.
-        ledger = self.ledger.read_dates(spark, span["lo"], span["hi"] + dt.timedelta(days=1))
+        ledger = self.ledger.read_dates(spark, dates[0], dates[-1] + dt.timedelta(days=1))
         earlier = (kept_on_time(ledger.filter(F.col("batch_id") < batch_id))
-                   .filter(F.col("org_id").isNotNull())
-                   .select(F.to_date("action_ts").alias("cal_date"), "org_id", "user_id")
-                   .join(keys, ["cal_date", "org_id"], "left_semi"))
-        new_users = (new.filter(F.col("user_id").isNotNull()).select("cal_date", "org_id", "user_id")
-                     .distinct().join(earlier, ["cal_date", "org_id", "user_id"], "left_anti"))
-        inc = (new.groupBy("cal_date", "org_id").agg(F.count(F.lit(1)).alias("d_actions"))
-               .join(new_users.groupBy("cal_date", "org_id").agg(F.count(F.lit(1)).alias("d_users")),
-                     ["cal_date", "org_id"], "left")
-               .fillna(0, ["d_users"]))
-        dates = [r.cal_date for r in keys.select("cal_date").distinct().collect()]
+                   .filter(F.col("org_id").isNotNull() & F.col("user_id").isNotNull())
+                   .select(F.to_date("action_ts").alias("cal_date"), "org_id", "user_id").distinct()
+                   .withColumn("known", F.lit(True)))
+        is_new = F.col("user_id").isNotNull() & F.col("known").isNull()
+        inc = (per_user.join(earlier, ["cal_date", "org_id", "user_id"], "left").groupBy("cal_date", "org_id")
+               .agg(F.sum("d_actions").alias("d_actions"), F.count_if(is_new).alias("d_users")))
         old = (read_partition_table(spark, self.root, "org_daily", dates)
                if self._applied(spark) >= 0 else self._empty(spark))
         merged = (old.join(inc, ["cal_date", "org_id"], "full")
