@@ -139,11 +139,11 @@ class SessionWindowJob:
     """Per-user sessions (30-minute inactivity gap) kept up to date batch by batch.
 
     The session table holds (user_id, session_start, last_ts, actions). A
-    batch's kept actions are points; an existing session can only absorb
-    them if it ended no more than the gap before the batch's earliest
-    action, so only those sessions of the batch's users are taken out,
-    merged with the new points (sorted per user, a new session wherever the
-    next start is more than the gap after everything before it) and put
+    batch's kept actions are first joined within spans of the gap's length.
+    An existing session can only absorb them if it ended no more than the
+    gap before the batch's earliest action, so only those sessions are taken
+    out, merged with the new spans (sorted per user, a new session wherever
+    the next start is more than the gap after everything before it) and put
     back. Like a session window's state, a session is carried by its
     aggregate, not by its events. The table is republished with the batch
     id, so a replayed batch that was already applied is skipped.
@@ -169,10 +169,8 @@ class SessionWindowJob:
         applied = self._applied(spark)
         if batch_id <= applied:
             return
-        points = (new.filter(F.col("user_id").isNotNull())
-                  .select("user_id", F.col("action_ts").alias("session_start"),
-                          F.col("action_ts").alias("last_ts"), F.lit(1).cast("bigint").alias("actions")))
-        lo = points.agg(F.min("session_start")).first()[0]
+        new = new.filter(F.col("user_id").isNotNull())
+        lo = new.agg(F.min("action_ts")).first()[0]
         if lo is None:
             publish_partitions(self._empty(spark), self.root, "sessions", "last_date",
                                meta={"batch": batch_id})
@@ -187,12 +185,14 @@ class SessionWindowJob:
                       if d >= reach.date().isoformat()]
         old = (read_partition_table(spark, self.root, "sessions", recent).drop("last_date")
                if recent else self._empty(spark).drop("last_date"))
-        users = points.select("user_id").distinct()
         reach_col = F.lit(reach.isoformat(sep=" ")).cast("timestamp_ntz")
-        open_sessions = old.join(users, "user_id", "left_semi").filter(F.col("last_ts") >= reach_col)
-        untouched = old.join(open_sessions.select("user_id", "session_start"),
-                             ["user_id", "session_start"], "left_anti")
-        items = open_sessions.unionByName(points)
+        untouched = old.filter(F.col("last_ts") < reach_col)
+        # Actions of one user within one span of the gap's length always share a
+        # session, so a user's actions reach the window as one row per span.
+        spans = (new.groupBy("user_id", F.window("action_ts", f"{self.gap_minutes} minutes").start.alias("_span"))
+                 .agg(F.min("action_ts").alias("session_start"), F.max("action_ts").alias("last_ts"),
+                      F.count(F.lit(1)).alias("actions")).drop("_span"))
+        items = old.filter(F.col("last_ts") >= reach_col).unionByName(spans)
         w = Window.partitionBy("user_id").orderBy("session_start", "last_ts")
         reach_before = F.max("last_ts").over(w.rowsBetween(Window.unboundedPreceding, -1))
         gap = F.timestamp_add("MINUTE", F.lit(self.gap_minutes), reach_before)
