@@ -3,6 +3,7 @@
 import datetime as dt
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from frames import data_dir
@@ -46,3 +47,11 @@ def test_bot_score_ranks_the_integration_account_first(spark):
     top = out.orderBy(F.col("bot_score").desc()).first()
     assert top.user_name == "svc_sync"
     assert out.filter((F.col("bot_score") < 0) | (F.col("bot_score") > 1)).count() == 0
+
+
+def test_churn_model_scores_after_rows_were_observed(spark):
+    spark.range(3).observe(Observation(), F.count(F.lit(1)).alias("n")).collect()
+    features = [(F.col("id") % (i + 2)).cast("double").alias(c) for i, c in enumerate(models.CHURN_FEATURES)]
+    frame = spark.range(60).select(*features, (F.col("id") % 2).cast("double").alias("label"))
+    scored = models.train_churn_model(frame).transform(frame)
+    assert [r.prediction for r in scored.collect()] == [r.label for r in frame.collect()]

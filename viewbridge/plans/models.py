@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from viewbridge.operators.actions import BASE_COLUMNS, ONE_ROW, canonical_actions, deduplicated, earliest_copy
 from viewbridge.operators.timecols import micros, ntz
 from viewbridge.plans.common import log_table, table
+from viewbridge.session import work_dir
 from viewbridge.sources.tables import stored
 
 # Action types whose shares describe what a user does.
@@ -172,7 +173,11 @@ def train_churn_model(frame: DataFrame, seed: int = 11):
         VectorAssembler(inputCols=CHURN_FEATURES, outputCol="raw", handleInvalid="keep"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)])
-    return pipe.fit(frame.fillna(0.0, CHURN_FEATURES))
+    # A fitted model carries its training summary, and with it the session, to the tasks; that
+    # fails once the session has observed any rows. A model read back has no summary.
+    path = work_dir(frame.sparkSession, "churn-model")
+    pipe.fit(frame.fillna(0.0, CHURN_FEATURES)).write().save(path)
+    return PipelineModel.load(path)
 
 
 def user_churn_model(log: DataFrame, users: DataFrame, grants: DataFrame, accounts: DataFrame,
